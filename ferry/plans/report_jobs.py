@@ -73,3 +73,78 @@ def cursor_resend_counts(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("source_id", "table_name", "cursor",
                     F.coalesce("at_cursor", F.lit(0)).cast("bigint").alias("resend_rows"),
                     F.coalesce("from_cursor", F.lit(0)).cast("bigint").alias("selected_rows"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+_LABEL = """CASE
+  WHEN coalesce(message LIKE '%authentication failed%', false) THEN 'Invalid authentication details'
+  WHEN exception_class LIKE '%javax.crypto%' THEN 'Error while decrypting the authentication details'
+  WHEN exception_class = 'java.net.UnknownHostException' THEN 'Database Connection failed'
+  ELSE 'Error while fetching data from database' END"""
+
+ERROR_CLASSES_SQL = f"""
+SELECT run_id, source_id, page, attempt, {_LABEL} AS label FROM fetch_failures
+"""
+
+FAILURE_REPORT_SQL = f"""
+WITH f AS (SELECT *, {_LABEL} AS label FROM fetch_failures),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id
+                  ORDER BY failed_at DESC, page DESC, attempt DESC, label ASC, message ASC NULLS FIRST) AS rn FROM f)
+SELECT run_id, source_id, count(*) AS failed_attempts, min(failed_at) AS first_failed_at,
+       max(failed_at) AS last_failed_at, max(CASE WHEN rn = 1 THEN label END) AS last_error,
+       max(CASE WHEN rn = 1 THEN message END) AS last_message
+FROM ranked GROUP BY run_id, source_id
+"""
+
+DISCONNECTIONS_SQL = """
+SELECT source_id, count(*) AS failed_attempts, count(DISTINCT run_id) AS runs, max(attempt) AS max_attempt,
+       max(failed_at) AS last_failed_at
+FROM fetch_failures GROUP BY source_id
+"""
+
+RUN_SUMMARY_SQL = """
+WITH f AS (SELECT run_id, count(*) AS failed_attempts, count(DISTINCT source_id) AS failed_sources
+           FROM fetch_failures GROUP BY run_id),
+     t AS (SELECT run_id, count(*) AS timed_pages, count(DISTINCT source_id) AS timed_sources,
+                  sum(fetch_ms)::BIGINT AS fetch_ms, sum(process_ms)::BIGINT AS process_ms
+           FROM (SELECT DISTINCT ON (run_id, source_id, page) * FROM page_timings) GROUP BY run_id)
+SELECT r.run_id, r.env, r.started_at, coalesce(f.failed_attempts, 0) AS failed_attempts,
+       coalesce(f.failed_sources, 0) AS failed_sources, coalesce(t.timed_pages, 0) AS timed_pages,
+       coalesce(t.timed_sources, 0) AS timed_sources, t.fetch_ms, t.process_ms
+FROM connector_runs r LEFT JOIN f USING (run_id) LEFT JOIN t USING (run_id)
+"""
+
+_TABLE_SOURCES = """
+SELECT id AS source_id, json_extract_string(connector_config, '$.tableName') AS table_name,
+       json_extract_string(connector_config, '$.timestampColumn') AS ts_col,
+       CASE WHEN json_valid(connector_stats) AND json_type(connector_stats, '$.last_fetch_timestamp') = 'VARCHAR'
+            THEN timezone('UTC', strptime(json_extract_string(connector_stats, '$.last_fetch_timestamp'),
+                                          '%Y-%m-%dT%H:%M:%S.%f')) END AS cursor
+FROM source_configs
+WHERE lower(connector_type) = 'jdbc'
+  AND json_extract_string(connector_config, '$.tableName') IN ('staff_records', 'dealer_bookings')
+"""
+
+_CURSOR_VALUES = """
+SELECT 'staff_records' AS table_name, 'time' AS ts_col, "time" AS v FROM staff_records
+UNION ALL SELECT 'dealer_bookings', 'booked_at', booked_at FROM dealer_bookings
+UNION ALL SELECT 'dealer_bookings', 'updated_at', updated_at FROM dealer_bookings
+"""
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT s.source_id, s.table_name, s.cursor, max(v.v) AS table_max,
+       floor(date_diff('microsecond', s.cursor, max(v.v)) / 1e6)::BIGINT AS lag_seconds,
+       count(*) FILTER (WHERE s.cursor IS NULL OR v.v >= s.cursor) AS pending_rows
+FROM ({_TABLE_SOURCES}) s JOIN ({_CURSOR_VALUES}) v USING (table_name, ts_col)
+GROUP BY s.source_id, s.table_name, s.cursor
+"""
+
+CURSOR_RESEND_SQL = f"""
+SELECT s.source_id, s.table_name, s.cursor,
+       count(*) FILTER (WHERE v.v = s.cursor) AS resend_rows,
+       count(*) FILTER (WHERE v.v >= s.cursor) AS selected_rows
+FROM ({_TABLE_SOURCES}) s JOIN ({_CURSOR_VALUES}) v USING (table_name, ts_col)
+WHERE s.cursor IS NOT NULL
+GROUP BY s.source_id, s.table_name, s.cursor
+"""

@@ -294,3 +294,78 @@ def metric_envelope(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT
     edata = M.edata_rows(fetch_metrics(spark, folder, key=key), processing_metrics(spark, folder, key=key),
                          attempt_error_metrics(spark, folder), job_error_metrics(spark, folder))
     return M.metric_envelope(edata, sc, ds, env=env, now=now)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+INCREMENTAL_ROWS_SQL = """
+SELECT * FROM dealer_bookings WHERE booked_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+"""
+
+STRICT_CURSOR_ROWS_SQL = """
+SELECT * FROM staff_records
+WHERE "time" > TIMESTAMPTZ '2024-03-01 00:00:00+00'
+   OR ("time" = TIMESTAMPTZ '2024-03-01 00:00:00+00' AND id > 1000)
+"""
+
+STAMPED_ROWS_SQL = """
+SELECT *, 'staff_directory_002' AS dataset, 1719792000::BIGINT AS syncts FROM staff_records
+"""
+
+STABLE_IDS_SQL = """
+SELECT id AS row_id, "time",
+       md5('dealer_bookings_001.1_jdbc|' || coalesce(id::VARCHAR, '') || '|' ||
+           coalesce(strftime(timezone('UTC', "time"), '%Y-%m-%dT%H:%M:%S.%f'), '')) AS event_id
+FROM staff_records
+"""
+
+_POSITIONS = """
+SELECT *, row_number() OVER (ORDER BY "time" ASC NULLS LAST, id ASC NULLS LAST, first_name ASC NULLS LAST,
+                             last_name ASC NULLS LAST, email ASC NULLS LAST, gender ASC NULLS LAST) AS position
+FROM staff_records
+"""
+
+PAGE_POSITIONS_SQL = f"""
+SELECT *, ((position - 1) // 1000 + 1)::INTEGER AS page FROM ({_POSITIONS})
+"""
+
+PAGE_SIZES_SQL = f"""
+SELECT ((position - 1) // 1000 + 1)::INTEGER AS page, count(*) AS n FROM ({_POSITIONS}) GROUP BY 1
+"""
+
+THIRD_PAGE_SQL = f"""
+SELECT * FROM ({_POSITIONS}) WHERE position > 2000 AND position <= 3000
+"""
+
+CAPPED_PAGES_SQL = f"""
+SELECT * EXCLUDE (position), ((position - 1) // 1000 + 1)::INTEGER AS page
+FROM ({_POSITIONS}) WHERE position <= 3000
+"""
+
+PAGE_HIGH_WATER_SQL = f"""
+WITH p AS (SELECT ((position - 1) // 1000 + 1)::INTEGER AS page, max("time") AS high_water
+           FROM ({_POSITIONS}) GROUP BY 1)
+SELECT page, high_water, max(high_water) OVER (ORDER BY page) AS running_high_water FROM p
+"""
+
+PAGED_FETCH_SQL = """
+WITH s AS (SELECT *, row_number() OVER (ORDER BY "time" ASC NULLS LAST, id ASC NULLS LAST,
+             first_name ASC NULLS LAST, last_name ASC NULLS LAST, email ASC NULLS LAST,
+             gender ASC NULLS LAST) AS position
+           FROM staff_records WHERE "time" >= TIMESTAMPTZ '2024-03-01 00:00:00+00')
+SELECT * EXCLUDE (position), ((position - 1) // 1000 + 1)::INTEGER AS page,
+       ((SELECT count(*) FROM s) // 1000 + CASE WHEN (SELECT count(*) FROM s) % 1000 > 0 THEN 1 ELSE 0 END
+        + 1)::INTEGER AS fetches
+FROM s
+"""
+
+ATTEMPT_ERRORS_SQL = """
+SELECT f.run_id, f.source_id, s.dataset_id, f.page AS batch_count, f.attempt AS failure_count,
+  CASE
+    WHEN coalesce(f.message LIKE '%authentication failed%', false) THEN 'Invalid authentication details'
+    WHEN f.exception_class LIKE '%javax.crypto%' THEN 'Error while decrypting the authentication details'
+    WHEN f.exception_class = 'java.net.UnknownHostException' THEN 'Database Connection failed'
+    ELSE 'Error while fetching data from database' END AS err,
+  f.message AS "errMsg"
+FROM fetch_failures f LEFT JOIN source_configs s ON s.id = f.source_id
+"""

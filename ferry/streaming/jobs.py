@@ -160,3 +160,30 @@ def entry_topic_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     run_complete(hourly.select("entry_topic", F.col("w.start").alias("hour"), "messages", "bytes"),
                  f"{out}/table", f"{out}/checkpoint")
     return read_sink(spark, f"{out}/table", "entry_topic string, hour timestamp, messages bigint, bytes bigint")
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+PASSTHROUGH_SQL = """
+SELECT 'local.kafka.connector.out' AS topic, value FROM topic_messages WHERE topic = 'local.kafka.connector.in'
+"""
+
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages
+"""
+
+TOPIC_SOURCE_MESSAGES_SQL = """
+SELECT value, topic, "partition", "offset", "timestamp" FROM topic_messages WHERE topic = 'fleet.telemetry.raw'
+"""
+
+PARTITION_PROGRESS_SQL = """
+SELECT topic, "partition", count(*) AS messages, count(DISTINCT "offset") AS distinct_offsets,
+       count(*) - count(DISTINCT "offset") AS redelivered, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") + 1 AS next_offset, max("timestamp") AS last_timestamp
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+OVERSIZE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", strlen(value)::BIGINT AS bytes, 'local.failed' AS failed_topic
+FROM topic_messages WHERE strlen(value) > 1048576
+"""
