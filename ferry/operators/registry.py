@@ -31,12 +31,16 @@ def parse_datasets(datasets: DataFrame) -> DataFrame:
     """Typed view of ``datasets``: envelope settings, entry topic and version.
 
     Absent fields, null JSON and values of another JSON type give null;
-    ``data_version`` null reads as 1.
+    ``data_version`` null reads as 1.  Each JSON column is parsed once, in its
+    own projection, and fields are read from the parsed value.
     """
-    ec = parse_object(F.col("extraction_config"))
-    dedup = typed_field(ec, "$.dedup_config", "object")
-    dc = parse_object(F.col("dataset_config"))
-    return datasets.select(
+    staged = datasets.select(
+        "id", "type", "status", "data_version", "tags",
+        parse_object(F.col("extraction_config")).alias("_ec"),
+        parse_object(F.col("dataset_config")).alias("_dc"))
+    staged = staged.withColumn("_dedup", typed_field(F.col("_ec"), "$.dedup_config", "object"))
+    ec, dedup, dc = F.col("_ec"), F.col("_dedup"), F.col("_dc")
+    return staged.select(
         F.col("id").alias("dataset_id"),
         "type",
         "status",
@@ -70,14 +74,19 @@ def parse_sources(source_configs: DataFrame) -> DataFrame:
     """Typed view of ``source_configs``: connection, paging, topic and stored stats.
 
     Text is kept as given; absent fields, null JSON, '{}' and values of another
-    JSON type give null.
+    JSON type give null.  Each JSON column is parsed once.
     """
-    cc = parse_object(F.col("connector_config"))
-    conn = typed_field(cc, "$.connection", "object")
-    poll = typed_field(cc, "$.pollingInterval", "object")
-    auth = typed_field(cc, "$.authenticationMechanism", "object")
-    st = parse_object(F.col("connector_stats"))
-    return source_configs.select(
+    staged = source_configs.select(
+        "id", "dataset_id", "connector_type", "status",
+        parse_object(F.col("connector_config")).alias("_cc"),
+        parse_object(F.col("connector_stats")).alias("_st"))
+    cc = F.col("_cc")
+    staged = staged.select(
+        "*", typed_field(cc, "$.connection", "object").alias("_conn"),
+        typed_field(cc, "$.pollingInterval", "object").alias("_poll"),
+        typed_field(cc, "$.authenticationMechanism", "object").alias("_auth"))
+    conn, poll, auth, st = F.col("_conn"), F.col("_poll"), F.col("_auth"), F.col("_st")
+    return staged.select(
         F.col("id").alias("source_id"),
         "dataset_id",
         "connector_type",
@@ -228,8 +237,8 @@ def table_source_specs(source_configs: DataFrame, datasets: DataFrame, key: str)
     read; ``job_error`` one that stops the envelope.
     """
     src = parse_sources(source_configs.where(is_table_source(F.col("connector_type"))))
-    pt = decrypt_text(F.col("encrypted_values"), key)
-    src = src.withColumn("creds", credentials(pt))
+    src = src.withColumn("_plain", decrypt_text(F.col("encrypted_values"), key))
+    src = src.withColumn("creds", credentials(F.col("_plain"))).drop("_plain")
     ds = parse_datasets(datasets).select(
         F.col("dataset_id").alias("_ds"), F.col("type").alias("dataset_type"),
         F.col("status").alias("dataset_status"), "has_extraction_config", "is_batch_event",
@@ -254,7 +263,9 @@ def jdbc_connection_spec(source_configs: DataFrame, key: str) -> DataFrame:
     No password appears in the output.
     """
     src = parse_sources(source_configs.where(is_table_source(F.col("connector_type"))))
-    creds = credentials(decrypt_text(F.col("encrypted_values"), key))
+    src = src.withColumn("_plain", decrypt_text(F.col("encrypted_values"), key))
+    src = src.withColumn("_creds", credentials(F.col("_plain")))
+    creds = F.col("_creds")
     url = F.concat(F.lit("jdbc:"), F.col("db_type"), F.lit("://"), F.col("host"), F.lit(":"),
                    F.col("port"), F.lit("/"), F.col("database_name"))
     driver = _driver_of(F.col("db_type"))
@@ -272,7 +283,9 @@ def registry_config_validation(source_configs: DataFrame, datasets: DataFrame, k
     src = parse_sources(source_configs)
     ids = datasets.select(F.col("id").alias("_ds"), F.lit(True).alias("_known"))
     src = src.join(ids, src["dataset_id"] == ids["_ds"], "left")
-    creds = credentials(decrypt_text(F.col("encrypted_values"), key))
+    src = src.withColumn("_plain", decrypt_text(F.col("encrypted_values"), key))
+    src = src.withColumn("_creds", credentials(F.col("_plain")))
+    creds = F.col("_creds")
     jdbc = is_table_source(F.col("connector_type"))
     kafka = is_topic_source(F.col("connector_type"))
 

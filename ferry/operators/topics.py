@@ -38,12 +38,13 @@ def json_to_rows(messages: DataFrame) -> DataFrame:
     one row per element that is an object.  Fields that are absent, null or of
     another JSON type are null.
     """
-    v = single_value(F.col("value"))
-    first = F.substring(F.regexp_replace(F.col("value"), r"^[ \t\n\r]+", ""), 1, 1)
+    staged = messages.select("topic", "partition", "offset", single_value(F.col("value")).alias("_v"),
+                             F.substring(F.regexp_replace(F.col("value"), r"^[ \t\n\r]+", ""), 1, 1).alias("_first"))
+    v, first = F.col("_v"), F.col("_first")
     as_array = F.try_variant_get(v, "$", "array<variant>")
     items = (F.when(first == "{", F.array(F.struct(F.lit(None).cast("int").alias("i"), v.alias("e"))))
               .when(first == "[", F.transform(as_array, lambda x, i: F.struct(i.alias("i"), x.alias("e")))))
-    exploded = messages.where(v.isNotNull()).select("topic", "partition", "offset", F.explode(items).alias("item"))
+    exploded = staged.where(v.isNotNull()).select("topic", "partition", "offset", F.explode(items).alias("item"))
     e = F.col("item.e")
     objects = exploded.where(F.schema_of_variant(e).startswith("OBJECT"))
     dealer = typed_field(e, "$.dealer", "object")

@@ -222,10 +222,12 @@ def source_stats_commit(spark: SparkSession, folder: str, cap: int = -1, now: dt
 # Plans and metrics -----------------------------------------------------------
 
 def _loads(spark, folder, key=None, cap=-1, cursor=None):
+    """Per-source load counts, computed once: one row per loaded source."""
     sc, ds = registry(spark, folder)
     specs = TI.load_specs(sc, ds, credentials_key(spark, key))
     micros = epoch_micros(cursor) if cursor is not None else None
-    return TI.plan_loads(spark, specs, table_reader(spark, folder), cap=cap, cursor_micros=micros)
+    plan = TI.plan_loads(spark, specs, table_reader(spark, folder), cap=cap, cursor_micros=micros)
+    return spark.createDataFrame(plan.collect(), plan.schema)
 
 
 def publish_page_plan(spark: SparkSession, folder: str, cap: int = 2500, key: str | None = None) -> DataFrame:
@@ -257,15 +259,17 @@ def _first_run_id(spark, folder):
     return read_table(spark, folder, "connector_runs").agg(F.min("run_id")).first()[0]
 
 
-def fetch_metrics(spark: SparkSession, folder: str, cap: int = -1, key: str | None = None) -> DataFrame:
+def fetch_metrics(spark: SparkSession, folder: str, cap: int = -1, key: str | None = None,
+                  loads: DataFrame | None = None) -> DataFrame:
     """Fetch metrics of a run, with fetch times from the first recorded run."""
-    loads = _loads(spark, folder, key, cap)
+    loads = _loads(spark, folder, key, cap) if loads is None else loads
     return M.fetch_metrics(spark, loads, read_table(spark, folder, "page_timings"), _first_run_id(spark, folder))
 
 
-def processing_metrics(spark: SparkSession, folder: str, cap: int = -1, key: str | None = None) -> DataFrame:
+def processing_metrics(spark: SparkSession, folder: str, cap: int = -1, key: str | None = None,
+                       loads: DataFrame | None = None) -> DataFrame:
     """Processing metrics of a run, with times from the first recorded run."""
-    loads = _loads(spark, folder, key, cap)
+    loads = _loads(spark, folder, key, cap) if loads is None else loads
     return M.processing_metrics(spark, loads, read_table(spark, folder, "page_timings"),
                                 _first_run_id(spark, folder))
 
@@ -291,7 +295,8 @@ def metric_envelope(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT
                     key: str | None = None) -> DataFrame:
     """Every fetch, processing, attempt-error and job-error metric as a full metric event."""
     sc, ds = registry(spark, folder)
-    edata = M.edata_rows(fetch_metrics(spark, folder, key=key), processing_metrics(spark, folder, key=key),
+    loads = _loads(spark, folder, key)
+    edata = M.edata_rows(fetch_metrics(spark, folder, loads=loads), processing_metrics(spark, folder, loads=loads),
                          attempt_error_metrics(spark, folder), job_error_metrics(spark, folder))
     return M.metric_envelope(edata, sc, ds, env=env, now=now)
 
