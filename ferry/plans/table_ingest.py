@@ -270,7 +270,7 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
                         key: str, cap: int = -1, now: dt.datetime | None = None,
                         source_ids: list[str] | None = None, stats: DataFrame | None = None,
                         snapshot: bool = False, metrics_sink=None, env: str = "local",
-                        parallelism: int = 4, extra_columns: dict | None = None) -> RunReport:
+                        parallelism: int = 8, extra_columns: dict | None = None) -> RunReport:
     """One run of the table connector over the registry.
 
     Loads every active table source (or the named ones), each by its own

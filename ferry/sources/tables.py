@@ -13,3 +13,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; projections and filters applied later
     are pushed into the scan by Catalyst."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (one small file, one row group) so per-row work uses every core.
+
+    Large inputs already arrive in many splits and are returned unchanged, so
+    this adds no shuffle at scale.  Filters applied afterwards are still
+    pushed below the repartition into the scan.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -17,7 +17,7 @@ from ferry.operators import topics as TP
 from ferry.operators.registry import stream_source_select
 from ferry.plans.inputs import registry
 from ferry.session import fresh_dir
-from ferry.sources.tables import read_table
+from ferry.sources.tables import read_table, spread_small
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import routing as RT
 from ferry.streaming.runner import read_sink, run_append, run_complete
@@ -28,7 +28,7 @@ UTC = dt.timezone.utc
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG_TABLE)
+    return spread_small(read_table(spark, folder, LOG_TABLE))
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,8 @@ def test_uncapped_load_plan_is_one_stage_without_python(spark):
                                     table_name=spec.table_name, has_extraction_config=True,
                                     is_batch_event=spec.is_batch_event).alias("value"))
     plan = _plan(msgs)
-    assert "Exchange" not in plan
+    # The only exchange allowed spreads a single-file input across cores.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan and "Sort" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(updated_at), GreaterThanOrEqual(updated_at" in plan
 
