@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def run_append(stream: DataFrame, sink_path: str, checkpoint: str, name: str | None = None,
-               partition_by: list[str] | None = None) -> None:
-    """Append a stream's rows to a Parquet folder until the source is drained."""
+               partition_by: list[str] | None = None, wait: bool = True):
+    """Append a stream's rows to a Parquet folder until the source is drained.
+
+    With ``wait=False`` the started query is returned instead of awaited.
+    """
     writer = (stream.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if name:
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    if wait:
+        query.awaitTermination()
+    return query
 
 
 def run_complete(stream: DataFrame, table_path: str, checkpoint: str, name: str | None = None) -> None:

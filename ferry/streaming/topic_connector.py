@@ -37,9 +37,10 @@ def open_topic_stream(spark: SparkSession, log_folder: str | None = None, glob:
 
 
 def start_topic_ingest(stream: DataFrame, routes: DataFrame, sink_path: str, checkpoint: str,
-                       name: str | None = None) -> None:
+                       name: str | None = None, wait: bool = True):
     """Route and wrap every message of ``stream`` into the entry topics."""
-    run_append(route_messages(stream, routes), sink_path, checkpoint, name=name, partition_by=["topic"])
+    return run_append(route_messages(stream, routes), sink_path, checkpoint, name=name,
+                      partition_by=["topic"], wait=wait)
 
 
 def _folder_name(source_id: str) -> str:
@@ -55,14 +56,17 @@ def start_per_source_ingest(spark: SparkSession, routes: DataFrame, root: str,
     starts from the beginning of its topic.  Returns the source ids run.  The
     registry is small; routes are collected.
     """
-    started = []
+    started, queries = [], []
     for r in routes.orderBy("source_id").collect():
         stream = open_topic_stream(spark, log_folder, glob, brokers=r.brokers, topics=[r.source_topic],
                                    group_id=f"kafka-{r.source_topic}-consumer")
         one = routes.where(F.col("source_id") == r.source_id)
         name = _folder_name(r.source_id)
-        start_topic_ingest(stream, one, f"{root}/sinks/{name}", f"{root}/checkpoints/{name}")
+        queries.append(start_topic_ingest(stream, one, f"{root}/sinks/{name}", f"{root}/checkpoints/{name}",
+                                          wait=False))
         started.append(r.source_id)
+    for q in queries:
+        q.awaitTermination()
     return started
 
 
