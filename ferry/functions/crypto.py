@@ -3,13 +3,13 @@
 Source configurations keep credentials as standard Base64 of AES ciphertext
 (ECB mode, PKCS#7 padding) of a JSON object ``{"username", "password"}``.
 Decryption runs in the JVM with ``try_aes_decrypt``; anything that does not
-decrypt to valid UTF-8 text becomes null instead of failing the job.
+decrypt to valid UTF-8 text becomes null instead of failing the job.  The key
+enters plans only as a scalar subquery, so it never appears in plan text or
+in session settings.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +19,14 @@ from ferry.functions.json import parse_object, typed_field
 _BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
-def hide_secret(spark: SparkSession, secret: str) -> None:
-    """Redact ``secret`` from query plans and explain output.
+def secret_value(spark: SparkSession, secret: str) -> Column:
+    """``secret`` as a scalar subquery over a one-row table.
 
-    A literal key shows in plans as text and, inside binary literals, as hex;
-    both forms are added to ``spark.sql.redaction.string.regex``.
+    A literal would be printed in query plans (as text, and as hex once it is
+    cast to binary); a subquery's value never is, and it is computed once per
+    query.
     """
-    forms = [re.escape(secret), secret.encode("utf-8").hex().upper(), secret.encode("utf-8").hex()]
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    pattern = "|".join(forms)
-    if current and pattern not in current:
-        pattern = f"{current}|{pattern}"
-    elif current:
-        pattern = current
-    spark.conf.set("spark.sql.redaction.string.regex", pattern)
+    return spark.createDataFrame([(secret,)], "secret string").scalar()
 
 
 def decrypt_text(col: Column, key: str, mode: str = "ECB", padding: str = "PKCS") -> Column:
@@ -42,10 +36,8 @@ def decrypt_text(col: Column, key: str, mode: str = "ECB", padding: str = "PKCS"
     the cipher, the padding is invalid, or the bytes are not UTF-8.
     """
     spark = SparkSession.getActiveSession()
-    if spark is not None:
-        hide_secret(spark, key)
     raw = F.when(col.rlike(_BASE64), F.try_to_binary(col, F.lit("base64")))
-    plain = F.try_aes_decrypt(raw, F.lit(key), F.lit(mode), F.lit(padding)).cast("string")
+    plain = F.try_aes_decrypt(raw, secret_value(spark, key), F.lit(mode), F.lit(padding)).cast("string")
     return F.when(F.is_valid_utf8(plain), plain)
 
 

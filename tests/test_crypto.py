@@ -49,11 +49,16 @@ def test_credentials_parse(spark):
     assert got == [("u", "p"), ("u", None), (None, None), (None, None), (None, None)]
 
 
-def test_key_is_redacted_from_plans(spark):
-    df = spark.createDataFrame([("x",)], "c string").select(decrypt_text(F.col("c"), OWN_KEY).alias("p"))
-    plan = df._jdf.queryExecution().toString()
+def test_key_stays_out_of_plans_and_settings(spark):
+    cipher = _encrypt(spark, ["hello"])[0]
+    df = spark.createDataFrame([(cipher,)], "c string").select(decrypt_text(F.col("c"), OWN_KEY).alias("p"))
+    assert df.first().p == "hello"
+    qe = df._jdf.queryExecution()
+    plan = qe.toString() + qe.executedPlan().toString()
     assert OWN_KEY not in plan
     assert OWN_KEY.encode().hex().upper() not in plan.upper()
+    settings = str(spark.sparkContext.getConf().getAll()) + str(spark.conf.getAll)
+    assert OWN_KEY not in settings
 
 
 def test_table_credentials(spark):
