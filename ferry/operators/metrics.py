@@ -46,23 +46,39 @@ def _metric_map(*pairs: tuple[str, Column]) -> Column:
     return F.map_filter(m, lambda k, v: v.isNotNull())
 
 
-def _pages(spark: SparkSession, load, extra: int) -> DataFrame:
-    """(source_id, dataset_id, page, n) for pages 1..P+extra of one source."""
-    n_rows, size = int(load["selected_rows"]), int(load["batch_size"])
-    last = int(load["pages_published"]) + extra
-    n = F.greatest(F.lit(0).cast("bigint"),
-                   F.least(F.lit(size).cast("bigint"), F.lit(n_rows).cast("bigint") - (F.col("id") - 1) * size))
-    return spark.range(1, last + 1).select(
-        F.lit(load["source_id"]).alias("source_id"), F.lit(load["dataset_id"]).cast("string").alias("dataset_id"),
-        F.col("id").cast("int").alias("page"), n.alias("n"))
+# Pages per generated chunk: bounds the array one row expands into.
+PAGE_CHUNK = 1 << 20
+
+_CHUNK_SCHEMA = T.StructType([
+    T.StructField("source_id", T.StringType()), T.StructField("dataset_id", T.StringType()),
+    T.StructField("selected_rows", T.LongType()), T.StructField("batch_size", T.IntegerType()),
+    T.StructField("first_page", T.IntegerType()), T.StructField("last_page", T.IntegerType()),
+])
 
 
 def _all_pages(spark: SparkSession, loads: DataFrame, extra: int) -> DataFrame:
-    rows = loads.collect()  # one row per loaded source
-    parts = [_pages(spark, r, extra) for r in rows]
-    if not parts:
-        return spark.createDataFrame([], "source_id string, dataset_id string, page int, n bigint")
-    return reduce(DataFrame.unionByName, parts)
+    """(source_id, dataset_id, batch_size, page, n) for pages 1..P+extra of every loaded source.
+
+    The driver only lists chunks of at most PAGE_CHUNK pages per source (one
+    row per loaded source and chunk); executors expand them.  Row counts
+    follow from the selected rows and page size: every page but the last is
+    full, and pages past the end count 0.
+    """
+    chunks = []
+    for r in loads.collect():  # one row per loaded source
+        last = int(r["pages_published"]) + extra
+        for first in range(1, last + 1, PAGE_CHUNK):
+            chunks.append((r["source_id"], r["dataset_id"], int(r["selected_rows"]), int(r["batch_size"]),
+                           first, min(last, first + PAGE_CHUNK - 1)))
+    table = spark.createDataFrame(chunks, _CHUNK_SCHEMA)
+    if len(chunks) > 1:
+        table = table.repartition(len(chunks))
+    page = F.explode(F.sequence(F.col("first_page"), F.col("last_page"))).alias("page")
+    pages = table.select("source_id", "dataset_id", "selected_rows", "batch_size", page)
+    size = F.col("batch_size").cast("bigint")
+    n = F.greatest(F.lit(0).cast("bigint"),
+                   F.least(size, F.col("selected_rows") - (F.col("page").cast("bigint") - 1) * size))
+    return pages.select("source_id", "dataset_id", "batch_size", "page", n.alias("n"))
 
 
 def _timings(timings: DataFrame | None, run_id: int | None) -> DataFrame | None:
@@ -110,8 +126,7 @@ def running_event_count(spark: SparkSession, loads: DataFrame) -> DataFrame:
     Every page before the last is full, so the rows before page k are
     (k - 1) * B: no ordered window over pages is needed.
     """
-    sizes = loads.select("source_id", "batch_size")
-    pages = _all_pages(spark, loads, extra=0).join(sizes, "source_id")
+    pages = _all_pages(spark, loads, extra=0)
     before = ((F.col("page") - 1) * F.col("batch_size")).cast("bigint")
     return pages.select("source_id", "page", "n", before.alias("published_before"),
                         (before + F.col("n")).alias("published_after"))
@@ -176,7 +191,12 @@ def edata_rows(fetch: DataFrame | None = None, processing: DataFrame | None = No
     return reduce(DataFrame.unionByName, parts)
 
 
-def metric_envelope(edata: DataFrame, source_configs: DataFrame, datasets: DataFrame, *,
+def source_labels(source_configs: DataFrame) -> DataFrame:
+    """Per source, the configuration values that label its metrics."""
+    return parse_sources(source_configs).select("source_id", "db_type", "database_name", "table_name", "batch_size")
+
+
+def metric_envelope(edata: DataFrame, labels_by_source: DataFrame, datasets: DataFrame, *,
                     env: str = "local", now: dt.datetime | None = None, job: str = JOB_NAME,
                     connector_version: str = CONNECTOR_VERSION, metrics_version: str = METRICS_VERSION,
                     keep: tuple[str, ...] = ()) -> DataFrame:
@@ -184,9 +204,10 @@ def metric_envelope(edata: DataFrame, source_configs: DataFrame, datasets: DataF
 
     Header (eid, ets, mid), actor, context, the dataset object with its data
     version as text ('1' when unknown or null) and eight ordered labels taken
-    from the source configuration.  Unknown sources or datasets give nulls.
+    from the source configuration (``source_labels``).  ``datasets`` needs
+    ``id`` and ``data_version``.  Unknown sources or datasets give nulls.
     """
-    src = parse_sources(source_configs).select(
+    src = labels_by_source.select(
         F.col("source_id").alias("_src"), "db_type", "database_name", "table_name", "batch_size")
     ds = datasets.select(F.col("id").alias("_ds"), F.col("data_version").alias("_version"))
     j = (edata.join(src, edata["source_id"] == src["_src"], "left")

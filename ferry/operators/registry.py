@@ -233,13 +233,17 @@ def table_source_specs(source_configs: DataFrame, datasets: DataFrame, key: str)
     """Everything a table load needs, one row per table source (any status).
 
     Joins the parsed source configuration, its decrypted credentials and its
-    dataset's envelope settings.  ``read_error`` names a problem that stops the
-    read; ``job_error`` one that stops the envelope.
+    dataset's envelope settings.
     """
-    src = parse_sources(source_configs.where(is_table_source(F.col("connector_type"))))
+    return table_source_specs_parsed(parse_sources(source_configs), parse_datasets(datasets), key)
+
+
+def table_source_specs_parsed(sources: DataFrame, datasets: DataFrame, key: str) -> DataFrame:
+    """``table_source_specs`` over already parsed registry tables."""
+    src = sources.where(is_table_source(F.col("connector_type")))
     src = src.withColumn("_plain", decrypt_text(F.col("encrypted_values"), key))
     src = src.withColumn("creds", credentials(F.col("_plain"))).drop("_plain")
-    ds = parse_datasets(datasets).select(
+    ds = datasets.select(
         F.col("dataset_id").alias("_ds"), F.col("type").alias("dataset_type"),
         F.col("status").alias("dataset_status"), "has_extraction_config", "is_batch_event",
         "extraction_key", "dedup_key", "entry_topic", "data_version")
@@ -252,11 +256,19 @@ def table_source_specs(source_configs: DataFrame, datasets: DataFrame, key: str)
         url.alias("url"), _driver_of(F.col("db_type")).alias("driver"),
         F.col("creds.username").alias("username"), F.col("creds.password").alias("password"),
         "records", "last_fetch_timestamp", "disconnections", "avg_batch_read_time",
-        F.col("dataset_id").isNotNull().alias("_has_dataset"),
-        "dataset_type", "dataset_status", F.coalesce("has_extraction_config", F.lit(False)).alias("has_extraction_config"),
+        "dataset_type", "dataset_status",
+        F.coalesce("has_extraction_config", F.lit(False)).alias("has_extraction_config"),
         "is_batch_event", "extraction_key", "dedup_key", "entry_topic", "data_version")
 
 
+def active_table_source_ids(sources: DataFrame, datasets: DataFrame) -> DataFrame:
+    """``active_source_select`` over already parsed registry tables: source ids."""
+    live = datasets.where((F.col("status") == LIVE) & F.col("type").isin(*TABLE_DATASET_TYPES)) \
+        .select(F.col("dataset_id").alias("_live_dataset"))
+    chosen = sources.where(is_table_source(F.col("connector_type")) & (F.col("status") == LIVE))
+    return chosen.join(live, chosen["dataset_id"] == live["_live_dataset"], "left_semi").select("source_id")
+
+
 def jdbc_connection_spec(source_configs: DataFrame, key: str) -> DataFrame:
     """Resolved connection of every table source, and why it is unusable.
 

@@ -28,7 +28,8 @@ from ferry.operators.cursor_counts import cursor_counts
 from ferry.operators.envelope import CONNECTOR_VERSION, EnvelopeError, check_batch_keys, table_message
 from ferry.operators.extract import incremental_extract
 from ferry.operators.paging import check_cap, cursor_order, first_rows, pages_published, pages_total
-from ferry.operators.registry import DEFAULT_META_FIELD, active_source_select, parse_sources, table_source_specs
+from ferry.operators.registry import (DEFAULT_META_FIELD, active_table_source_ids, parse_datasets, parse_sources,
+                                     table_source_specs_parsed)
 from ferry.sources.jdbc import ReadError, TableSpec
 
 
@@ -77,31 +78,55 @@ class RunReport:
     details: list[SourceOutcome] = field(default_factory=list)
 
 
-def stats_override(specs: DataFrame, stats: DataFrame) -> DataFrame:
+@dataclass
+class RegistryView:
+    """The registry parsed once for a run: small local tables, so every frame
+    built from them is cheap to plan."""
+
+    sources: DataFrame
+    datasets: DataFrame
+
+
+def local_copy(df: DataFrame) -> DataFrame:
+    """A small frame evaluated once and held as local rows (registry only)."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def registry_view(source_configs: DataFrame, datasets: DataFrame, stats: DataFrame | None = None) -> RegistryView:
+    """Parse the registry once; ``stats`` (committed stats) replace stored ones."""
+    sources = parse_sources(source_configs)
+    if stats is not None:
+        sources = stats_override(sources, stats)
+    return RegistryView(local_copy(sources), local_copy(parse_datasets(datasets)))
+
+
+def stats_override(sources: DataFrame, stats: DataFrame) -> DataFrame:
     """Replace the registry's stored stats with committed ones where present."""
     s = stats.select(F.col("source_id").alias("_s"), F.col("records").alias("_r"),
                      F.col("last_fetch_timestamp").alias("_c"), F.col("disconnections").alias("_d"))
-    j = specs.join(s, specs["source_id"] == s["_s"], "left")
-    return (j.withColumn("records", F.when(F.col("_s").isNotNull(), F.col("_r")).otherwise(F.col("records")))
+    j = sources.join(s, sources["source_id"] == s["_s"], "left")
+    present = F.col("_s").isNotNull()
+    return (j.withColumn("records", F.when(present, F.col("_r")).otherwise(F.col("records")))
              .withColumn("last_fetch_timestamp",
-                         F.when(F.col("_s").isNotNull(), F.col("_c")).otherwise(F.col("last_fetch_timestamp")))
-             .withColumn("disconnections",
-                         F.when(F.col("_s").isNotNull(), F.col("_d")).otherwise(F.col("disconnections")))
+                         F.when(present, F.col("_c")).otherwise(F.col("last_fetch_timestamp")))
+             .withColumn("disconnections", F.when(present, F.col("_d")).otherwise(F.col("disconnections")))
              .drop("_s", "_r", "_c", "_d"))
 
 
 def load_specs(source_configs: DataFrame, datasets: DataFrame, key: str, *,
                source_ids: list[str] | None = None, stats: DataFrame | None = None) -> list[TableSpec]:
     """Specs of the sources a run loads: the active ones, or the named ones
-    whatever their status.  The registry is small; its rows are collected."""
-    specs = table_source_specs(source_configs, datasets, key)
+    whatever their status."""
+    return view_specs(registry_view(source_configs, datasets, stats), key, source_ids=source_ids)
+
+
+def view_specs(view: RegistryView, key: str, *, source_ids: list[str] | None = None) -> list[TableSpec]:
+    """Specs from a parsed registry.  The registry is small; its rows are collected."""
+    specs = table_source_specs_parsed(view.sources, view.datasets, key)
     if source_ids is None:
-        active = active_source_select(source_configs, datasets).select("source_id")
-        specs = specs.join(active, "source_id", "left_semi")
+        specs = specs.join(active_table_source_ids(view.sources, view.datasets), "source_id", "left_semi")
     else:
         specs = specs.where(F.col("source_id").isin(*source_ids))
-    if stats is not None:
-        specs = stats_override(specs, stats)
     specs = specs.withColumn("last_fetch_timestamp", F.unix_micros("last_fetch_timestamp"))
     return [TableSpec.from_row(r) for r in specs.orderBy("source_id").collect()]
 
@@ -213,15 +238,16 @@ def outcomes_frame(spark: SparkSession, outcomes: list[SourceOutcome]) -> DataFr
     return spark.createDataFrame(rows, OUTCOME_SCHEMA)
 
 
-def commit_stats(source_configs: DataFrame, outcomes: DataFrame) -> DataFrame:
+def commit_stats(sources: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Stored stats after a run, one row per source.
 
     records grow by the rows published, the cursor becomes the greater of the
     old cursor and the greatest cursor value published (kept when nothing was
     published), and disconnections grow by the failed read attempts.  Sources
-    outside the run keep their values.
+    outside the run keep their values.  ``sources`` is the parsed registry
+    (``parse_sources``).
     """
-    old = parse_sources(source_configs).select(
+    old = sources.select(
         "source_id", F.coalesce("records", F.lit(0)).cast("bigint").alias("old_records"),
         F.col("last_fetch_timestamp").alias("old_cursor"),
         F.coalesce("disconnections", F.lit(0)).cast("bigint").alias("old_disconnections"),
@@ -247,7 +273,7 @@ def loads_frame(outcomes: DataFrame) -> DataFrame:
         "source_id", "dataset_id", "selected_rows", "batch_size", "pages_published")
 
 
-def run_metrics(spark: SparkSession, outcomes: DataFrame, source_configs: DataFrame, datasets: DataFrame, *,
+def run_metrics(spark: SparkSession, outcomes: DataFrame, view: RegistryView, *,
                 now: dt.datetime | None = None, env: str = "local", run_id: int | None = None,
                 timings: DataFrame | None = None) -> DataFrame:
     """The run's metric events as messages on the metrics topic."""
@@ -259,10 +285,13 @@ def run_metrics(spark: SparkSession, outcomes: DataFrame, source_configs: DataFr
     job = outcomes.where(F.col("job_error").isNotNull()).select(
         "source_id", "dataset_id", F.create_map().cast("map<string,bigint>").alias("metric"),
         F.lit(M.JOB_FAILED).alias("err"), F.col("job_error").alias("errMsg"))
+    ids = view.sources.select(F.col("source_id").alias("id"), "dataset_id")
     edata = M.edata_rows(M.fetch_metrics(spark, loads, timings, run_id),
                          M.processing_metrics(spark, loads, timings, run_id),
-                         M.attempt_error_metrics(failed, source_configs), job)
-    events = M.metric_envelope(edata, source_configs, datasets, env=env, now=now, keep=("dataset_id", "kind"))
+                         M.attempt_error_metrics(failed, ids), job)
+    labels = view.sources.select("source_id", "db_type", "database_name", "table_name", "batch_size")
+    versions = view.datasets.select(F.col("dataset_id").alias("id"), "data_version")
+    events = M.metric_envelope(edata, labels, versions, env=env, now=now, keep=("dataset_id", "kind"))
     return M.metric_messages(events)
 
 
@@ -279,7 +308,8 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
     messages; metric messages are also written to ``metrics_sink`` if given.
     """
     check_cap(cap)
-    specs = load_specs(source_configs, datasets, key, source_ids=source_ids, stats=stats)
+    view = registry_view(source_configs, datasets, stats)
+    specs = view_specs(view, key, source_ids=source_ids)
 
     def one(spec: TableSpec) -> SourceOutcome:
         return publish_source(spec, reader, sink, cap=cap, now=now, snapshot=snapshot,
@@ -288,23 +318,13 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, specs))
     outcomes = outcomes_frame(spark, results)
-    base = source_configs
-    if stats is not None:
-        base = _with_committed_stats(source_configs, stats)
-    merged = commit_stats(base, outcomes)
-    metrics = run_metrics(spark, outcomes, source_configs, datasets, now=now, env=env)
+    merged = commit_stats(view.sources, outcomes)
+    metrics = run_metrics(spark, outcomes, view, now=now, env=env)
     if metrics_sink is not None:
         metrics_sink.write(metrics.select("topic", "value"))
     return RunReport(outcomes=outcomes, stats=merged, metrics=metrics, details=results)
 
 
-def _with_committed_stats(source_configs: DataFrame, stats: DataFrame) -> DataFrame:
-    """Registry rows whose connector_stats text is replaced by committed stats."""
-    s = stats.select(F.col("source_id").alias("_s"), F.col("connector_stats").alias("_stats"))
-    j = source_configs.join(s, source_configs["id"] == s["_s"], "left")
-    return j.withColumn("connector_stats", F.coalesce("_stats", "connector_stats")).drop("_s", "_stats")
-
-
 def write_stats(stats: DataFrame, path: str) -> None:
     """Write merged stats back as a registry table."""
     stats.write.mode("overwrite").parquet(path)

@@ -298,7 +298,7 @@ def metric_envelope(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT
     loads = _loads(spark, folder, key)
     edata = M.edata_rows(fetch_metrics(spark, folder, loads=loads), processing_metrics(spark, folder, loads=loads),
                          attempt_error_metrics(spark, folder), job_error_metrics(spark, folder))
-    return M.metric_envelope(edata, sc, ds, env=env, now=now)
+    return M.metric_envelope(edata, M.source_labels(sc), ds, env=env, now=now)
 
 
 # Reference SQL (DuckDB, tables as views under their names) -------------------
