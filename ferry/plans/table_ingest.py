@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.ids import utc_text
-from ferry.functions.json import to_json_text
+from ferry.functions.json import JSON_OPTIONS, to_json_text
 from ferry.functions.timefmt import epoch_micros
 from ferry.operators import metrics as M
 from ferry.operators.cursor_counts import cursor_counts
@@ -260,9 +260,13 @@ def commit_stats(sources: DataFrame, outcomes: DataFrame) -> DataFrame:
     disconnections = F.col("old_disconnections") + F.coalesce("failed_attempts", F.lit(0))
     merged = j.select("source_id", records.alias("records"), cursor.alias("last_fetch_timestamp"),
                       disconnections.alias("disconnections"), "avg_batch_read_time")
-    stats_json = to_json_text(F.struct(
-        "records", utc_text(F.col("last_fetch_timestamp")).alias("last_fetch_timestamp"),
-        "disconnections", "avg_batch_read_time"))
+    # records, cursor (null when there is none) and disconnections always;
+    # avg_batch_read_time only where the old stats had it.
+    keep_nulls = {**JSON_OPTIONS, "ignoreNullFields": "false"}
+    core = [F.col("records"), utc_text(F.col("last_fetch_timestamp")).alias("last_fetch_timestamp"),
+            F.col("disconnections")]
+    stats_json = F.when(F.col("avg_batch_read_time").isNull(), F.to_json(F.struct(*core), keep_nulls)) \
+        .otherwise(F.to_json(F.struct(*core, F.col("avg_batch_read_time")), keep_nulls))
     return merged.select("source_id", "records", "last_fetch_timestamp", "disconnections",
                          stats_json.alias("connector_stats"))
 

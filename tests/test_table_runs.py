@@ -88,6 +88,7 @@ def test_single_shape_payloads_equal_selected_rows(spark, run):
 def test_stats_commit(spark, run):
     folder, messages, report = run
     old = {r.source_id: r for r in RJ.source_config_parse(spark, folder).collect()}
+    raw = {r.id: r.connector_stats for r in spark.read.parquet(f"{folder}/source_configs.parquet").collect()}
     outcomes = {o.source_id: o for o in report.details}
     for r in report.stats.collect():
         o, before = outcomes.get(r.source_id), old[r.source_id]
@@ -102,6 +103,8 @@ def test_stats_commit(spark, run):
             assert r.last_fetch_timestamp == before.last_fetch_timestamp
         stats = json.loads(r.connector_stats)
         assert stats["records"] == r.records and stats["disconnections"] == r.disconnections
+        assert "last_fetch_timestamp" in stats
+        assert ("avg_batch_read_time" in stats) == ("avg_batch_read_time" in json.loads(raw[r.source_id] or "{}"))
 
 
 def test_metric_events(spark, run):
