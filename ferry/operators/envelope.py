@@ -83,11 +83,13 @@ def table_message(df: DataFrame, *, dataset_id: str, source_id: str, table_name:
                   has_extraction_config: bool, is_batch_event: bool | None,
                   extraction_key: str | None = None, dedup_key: str | None = None,
                   now: dt.datetime | None = None, connector_version: str = CONNECTOR_VERSION,
-                  meta_field: str = DEFAULT_META_FIELD, message_id: Column | None = None) -> Column:
+                  meta_field: str = DEFAULT_META_FIELD, message_id: Column | None = None,
+                  syncts_unit: str = "seconds") -> Column:
     """The JSON message of each row of ``df`` in its dataset's shape.
 
     ``message_id`` replaces the random id, for example with a stable id so
-    that consumers can drop replays.
+    that consumers can drop replays.  ``syncts`` is in epoch seconds unless
+    ``syncts_unit`` is 'millis'.
     """
     if not has_extraction_config:
         raise EnvelopeError("missing extraction config")
@@ -98,7 +100,10 @@ def table_message(df: DataFrame, *, dataset_id: str, source_id: str, table_name:
         body = [F.array(row).alias(extraction_key), mid.alias(dedup_key)]
     else:
         body = [row.alias("event"), mid.alias("id")]
-    envelope = F.struct(*body, F.lit(dataset_id).alias("dataset"), epoch_seconds(now).alias("syncts"),
+    if syncts_unit not in ("seconds", "millis"):
+        raise ValueError(f"syncts unit must be 'seconds' or 'millis', got {syncts_unit!r}")
+    syncts = epoch_seconds(now) if syncts_unit == "seconds" else epoch_millis(now)
+    envelope = F.struct(*body, F.lit(dataset_id).alias("dataset"), syncts.alias("syncts"),
                         lineage_meta(source_id, table_name, now, connector_version).alias(meta_field))
     return to_json_text(envelope)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.ids import utc_text
+from ferry.functions.ids import stable_id, utc_text
 from ferry.functions.json import JSON_OPTIONS, to_json_text
 from ferry.functions.timefmt import epoch_micros
 from ferry.operators import metrics as M
@@ -30,7 +30,7 @@ from ferry.operators.extract import incremental_extract
 from ferry.operators.paging import check_cap, cursor_order, first_rows, pages_published, pages_total
 from ferry.operators.registry import (DEFAULT_META_FIELD, active_table_source_ids, parse_datasets, parse_sources,
                                      table_source_specs_parsed)
-from ferry.sources.jdbc import ReadError, TableSpec
+from ferry.sources.jdbc import ColumnNotFound, ReadError, TableSpec
 
 
 @dataclass
@@ -153,14 +153,24 @@ def cursor_of(spec: TableSpec, snapshot: bool):
 
 def selected_rows(reader, spec: TableSpec, snapshot: bool = False) -> DataFrame:
     """The rows a load of ``spec`` selects: from the stored cursor on, or all rows."""
-    return incremental_extract(reader.read(spec), spec.timestamp_column, cursor_of(spec, snapshot))
+    rows = reader.read(spec)
+    if spec.timestamp_column not in rows.columns:
+        raise ColumnNotFound(f"cursor column not found: {spec.timestamp_column}")
+    return incremental_extract(rows, spec.timestamp_column, cursor_of(spec, snapshot))
 
 
 def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.datetime | None = None,
                    snapshot: bool = False, connector_version: str = CONNECTOR_VERSION,
-                   meta_field: str = DEFAULT_META_FIELD, extra_columns: dict | None = None) -> SourceOutcome:
+                   meta_field: str = DEFAULT_META_FIELD, extra_columns: dict | None = None,
+                   stable_ids: bool = False) -> SourceOutcome:
     """Load one source: extract, cap, envelope, publish.  Never raises for a
-    source problem; the outcome records it."""
+    source problem; the outcome records it.
+
+    A failed read counts as a failed attempt; a failed write is a job error
+    and, like any failure before the write completes, leaves the stats alone.
+    With ``stable_ids`` every message id is the MD5 of the source id and the
+    row's JSON, so a replayed row keeps its id.
+    """
     check_cap(cap)
     out = SourceOutcome(spec.source_id, spec.dataset_id, spec.table_name, spec.batch_size)
     out.job_error = job_error(spec, meta_field)
@@ -178,18 +188,26 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
         out.selected_rows = sel.count()
         keep = pages_published(out.selected_rows, size, cap) * size
         published = first_rows(sel, cursor_order(sel, ts), keep).drop("position")
+    message_id = None
+    if stable_ids:
+        message_id = stable_id(spec.source_id, to_json_text(F.struct(*[F.col(f"`{c}`") for c in published.columns])))
     value = table_message(published, dataset_id=spec.dataset_id, source_id=spec.source_id,
                           table_name=spec.table_name, has_extraction_config=spec.has_extraction_config,
                           is_batch_event=spec.is_batch_event, extraction_key=spec.extraction_key,
                           dedup_key=spec.dedup_key, now=now, connector_version=connector_version,
-                          meta_field=meta_field)
+                          meta_field=meta_field, message_id=message_id)
     extras = [F.lit(v).alias(k) for k, v in (extra_columns or {}).items()]
     messages = published.select(F.lit(spec.source_id).alias("source_id"), *extras,
                                 F.lit(spec.entry_topic).cast("string").alias("topic"), value.alias("value"),
                                 F.unix_micros(F.col(f"`{ts}`").cast("timestamp")).alias("_cursor"))
     seen = Observation(f"publish_{abs(hash((spec.source_id, id(messages))))}")
     messages = messages.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("_cursor").alias("high_water"))
-    sink.write(messages.drop("_cursor"))
+    try:
+        sink.write(messages.drop("_cursor"))
+    except Exception as exc:  # the sink refused the batch: report the source, keep its stats
+        first_line = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
+        out.job_error, out.error_class = first_line[:500], type(exc).__name__
+        return out
     written = seen.get
     out.published_rows = int(written["rows"])
     out.high_water_micros = written["high_water"]
@@ -303,7 +321,8 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
                         key: str, cap: int = -1, now: dt.datetime | None = None,
                         source_ids: list[str] | None = None, stats: DataFrame | None = None,
                         snapshot: bool = False, metrics_sink=None, env: str = "local",
-                        parallelism: int = 8, extra_columns: dict | None = None) -> RunReport:
+                        parallelism: int = 8, extra_columns: dict | None = None,
+                        stable_ids: bool = False) -> RunReport:
     """One run of the table connector over the registry.
 
     Loads every active table source (or the named ones), each by its own
@@ -317,7 +336,7 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
 
     def one(spec: TableSpec) -> SourceOutcome:
         return publish_source(spec, reader, sink, cap=cap, now=now, snapshot=snapshot,
-                              extra_columns=extra_columns)
+                              extra_columns=extra_columns, stable_ids=stable_ids)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, specs))

@@ -9,6 +9,7 @@ Parquet files, so that loads can be planned and tested without a database.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,6 +39,22 @@ class TableNotFound(ReadError):
     exception_class = "java.sql.SQLSyntaxErrorException"
 
 
+class ColumnNotFound(ReadError):
+    exception_class = "java.sql.SQLSyntaxErrorException"
+
+
+# A table name as it may appear in a query: optionally schema-qualified
+# identifiers of letters, digits, '_' and '$'.
+_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_$]*(\.[A-Za-z_][A-Za-z0-9_$]*)?$")
+
+
+def check_table_name(name: str | None) -> str:
+    """The table name, or TableNotFound when it could smuggle SQL into a query."""
+    if not name or not _TABLE_NAME.match(name):
+        raise TableNotFound(f"invalid table name: {name!r}")
+    return name
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a load of one table source needs; built from the registry."""
@@ -137,6 +154,7 @@ class JdbcTableReader:
         return self.read(identity)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        check_table_name(spec.table_name)
         opts = self._options(spec)
         reader = self.spark.read.format("jdbc").options(**opts)
         if self.num_partitions > 1 and spec.timestamp_column:

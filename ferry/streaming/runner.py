@@ -49,3 +49,18 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.parquet(path)
     except Exception:  # no batch has been committed yet
         return spark.createDataFrame([], schema)
+
+
+def run_to_kafka(stream: DataFrame, bootstrap_servers: str, checkpoint: str, name: str | None = None,
+                 options: dict[str, str] | None = None, wait: bool = True):
+    """Write a ``(topic, value)`` stream to the Kafka topics its rows name
+    (needs Spark's Kafka connector); delivery is at least once."""
+    writer = (stream.select("topic", "value").writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", checkpoint).options(**(options or {})))
+    if name:
+        writer = writer.queryName(name)
+    query = writer.start()
+    if wait:
+        query.awaitTermination()
+    return query

@@ -125,3 +125,63 @@ def test_late_rows_span_blocks(spark):
     small = Counter(tuple(r) for r in late_rows(t, "time", "id", block=7).collect())
     large = Counter(tuple(r) for r in late_rows(t, "time", "id").collect())
     assert small == large
+
+
+class _RefusingSink:
+    def write(self, messages):
+        raise OSError("disk full (made up for this test)")
+
+
+def test_failed_write_is_reported_and_keeps_stats(spark):
+    from ferry.plans.table_ingest import commit_stats, outcomes_frame, registry_view
+    folder = tables("sf0.01")
+    sc, ds = registry(spark, folder)
+    spec = TI.load_specs(sc, ds, TABLES_KEY, source_ids=["depot_inventory_003.1_jdbc"])[0]
+    from ferry.plans.inputs import table_reader
+    out = TI.publish_source(spec, table_reader(spark, folder), _RefusingSink())
+    assert out.job_error.startswith("disk full") and out.published_rows == 0
+    view = registry_view(sc, ds)
+    before = view.sources.where(F.col("source_id") == spec.source_id).first()
+    after = commit_stats(view.sources, outcomes_frame(spark, [out])).where(
+        F.col("source_id") == spec.source_id).first()
+    assert (after.records, after.last_fetch_timestamp, after.disconnections) == (
+        before.records, before.last_fetch_timestamp, before.disconnections)
+
+
+def test_stable_ids_survive_a_replay(spark):
+    from ferry.plans.inputs import table_reader
+    folder = tables("odd")
+    sc, ds = registry(spark, folder)
+    spec = TI.load_specs(sc, ds, TABLES_KEY, source_ids=["staff_directory_002.1_jdbc"])[0]
+    ids = []
+    for _ in range(2):
+        sink = ParquetTopicSink(fresh_dir(spark, "stable"))
+        TI.publish_source(spec, table_reader(spark, folder), sink, stable_ids=True)
+        ids.append(Counter(json_id(r.value) for r in sink.read(spark).collect()))
+    assert ids[0] == ids[1]
+
+
+def json_id(value):
+    import json
+    return json.loads(value)["id"]
+
+
+def test_table_names_are_validated(spark):
+    from ferry.sources.jdbc import TableNotFound, check_table_name
+    assert check_table_name("public.staff_records") == "public.staff_records"
+    for bad in ["staff; drop table x", "a b", "", None, "x)--"]:
+        with pytest.raises(TableNotFound):
+            check_table_name(bad)
+    reader = JdbcTableReader(spark, url_for=lambda spec: DERBY)
+    out = TI.publish_source(_spec(table_name="STAFF WHERE 1=1"), reader, ParquetTopicSink(fresh_dir(spark, "t")))
+    assert out.failed_attempts == 1
+
+
+def test_syncts_in_milliseconds(spark):
+    import json
+    from ferry.operators.envelope import table_message
+    df = spark.createDataFrame([(1,)], "a int")
+    now = dt.datetime(2024, 7, 1, 0, 0, 0, 123000, tzinfo=dt.timezone.utc)
+    value = df.select(table_message(df, dataset_id="d", source_id="s", table_name="t", has_extraction_config=True,
+                                    is_batch_event=False, now=now, syncts_unit="millis").alias("v")).first().v
+    assert json.loads(value)["syncts"] == 1719792000123
