@@ -21,7 +21,7 @@ from ferry.sources.tables import read_table, spread_small
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import routing as RT
 from ferry.streaming.runner import read_sink, run_append, run_complete
-from ferry.streaming.topic_connector import ROUTED_SCHEMA, open_topic_stream, start_topic_ingest
+from ferry.streaming.topic_connector import ROUTED_SCHEMA, open_source_streams, open_topic_stream, start_topic_ingest
 
 LOG_TABLE = "topic_messages"
 UTC = dt.timezone.utc
@@ -104,7 +104,8 @@ def topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sc, ds = registry(spark, folder)
     routes = RT.topic_routes(sc, ds)
     out = fresh_dir(spark, "topic-ingest")
-    start_topic_ingest(_stream(spark, folder), routes, f"{out}/sink", f"{out}/checkpoint")
+    stream = open_source_streams(spark, routes, folder, glob=f"{LOG_TABLE}.parquet")
+    start_topic_ingest(stream, routes, f"{out}/sink", f"{out}/checkpoint")
     return read_sink(spark, f"{out}/sink", ROUTED_SCHEMA).select("source_id", "topic", "value")
 
 

@@ -36,6 +36,26 @@ def open_topic_stream(spark: SparkSession, log_folder: str | None = None, glob:
     return stream_kafka_topics(spark, brokers, topics, group_id=group_id)
 
 
+def open_source_streams(spark: SparkSession, routes: DataFrame, log_folder: str | None = None,
+                        glob: str = "*.parquet") -> DataFrame:
+    """The messages of every routed topic as one stream.
+
+    Offline, one stream over the Parquet message log.  With Kafka, one stream
+    per broker set subscribing to all of that cluster's source topics, unioned;
+    the routing join then fans messages out to every source of their topic.
+    The registry is small; routes are collected.
+    """
+    if log_folder is not None:
+        return open_topic_stream(spark, log_folder, glob)
+    clusters: dict[str, set[str]] = {}
+    for r in routes.select("brokers", "source_topic").distinct().collect():
+        clusters.setdefault(r.brokers, set()).add(r.source_topic)
+    streams = [stream_kafka_topics(spark, brokers, sorted(topics)) for brokers, topics in sorted(clusters.items())]
+    if not streams:
+        raise ValueError("no topic sources to read")
+    return reduce(DataFrame.unionByName, streams)
+
+
 def start_topic_ingest(stream: DataFrame, routes: DataFrame, sink_path: str, checkpoint: str,
                        name: str | None = None, wait: bool = True):
     """Route and wrap every message of ``stream`` into the entry topics."""
