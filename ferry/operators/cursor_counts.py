@@ -53,7 +53,8 @@ def cursor_counts(spark: SparkSession, requests: list[tuple[str, object, str, in
         long = wide.select("table_max", "table_rows",
                            F.expr(f"stack({len(members)}, {pairs}) as (idx, at_cursor, from_cursor)"))
         ids = spark.createDataFrame([(str(i), sid) for i, (sid, _) in enumerate(members)], "idx string, source_id string")
-        parts.append(long.join(ids, "idx").select("source_id", "table_max", "at_cursor", "from_cursor", "table_rows"))
+        # One row per source: bounded by the registry, so broadcast.
+        parts.append(long.join(F.broadcast(ids), "idx").select("source_id", "table_max", "at_cursor", "from_cursor", "table_rows"))
     if not parts:
         return spark.createDataFrame([], COUNT_SCHEMA)
     return reduce(DataFrame.unionByName, parts)

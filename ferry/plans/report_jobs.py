@@ -55,7 +55,8 @@ def _counts(spark, folder, rows):
     counts = cursor_counts(spark, reqs, lambda name: read_table(spark, folder, name))
     meta = spark.createDataFrame([(r.source_id, r.table_name, r.cursor_micros) for r in rows],
                                  "source_id string, table_name string, cursor_micros bigint")
-    return meta.join(counts, "source_id", "left").withColumn("cursor", F.timestamp_micros("cursor_micros"))
+    # One row per table source on both sides: bounded by the registry, so broadcast.
+    return meta.join(F.broadcast(counts), "source_id", "left").withColumn("cursor", F.timestamp_micros("cursor_micros"))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:

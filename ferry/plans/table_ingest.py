@@ -246,7 +246,8 @@ def plan_loads(spark: SparkSession, specs: list[TableSpec], reader, *, cap: int
     n, b = F.col("from_cursor"), F.col("batch_size")
     total = F.ceil(n / b).cast("bigint")
     published = total if cap == -1 else F.least(total, F.floor(F.lit(cap) / b) + 1).cast("bigint")
-    return counts.join(meta, "source_id").select(
+    # One row per loaded source: bounded by the registry, so broadcast.
+    return counts.join(F.broadcast(meta), "source_id").select(
         "source_id", "dataset_id", n.alias("selected_rows"), "batch_size", published.alias("pages_published"),
         total.alias("pages_total"), "at_cursor", "table_max")
 
