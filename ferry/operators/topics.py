@@ -42,9 +42,13 @@ def json_to_rows(messages: DataFrame) -> DataFrame:
                              F.substring(F.regexp_replace(F.col("value"), r"^[ \t\n\r]+", ""), 1, 1).alias("_first"))
     v, first = F.col("_v"), F.col("_first")
     as_array = F.try_variant_get(v, "$", "array<variant>")
-    items = (F.when(first == "{", F.array(F.struct(F.lit(None).cast("int").alias("i"), v.alias("e"))))
-              .when(first == "[", F.transform(as_array, lambda x, i: F.struct(i.alias("i"), x.alias("e")))))
-    exploded = staged.where(v.isNotNull()).select("topic", "partition", "offset", F.explode(items).alias("item"))
+    # Payloads that are not one JSON value give a null item list, which
+    # explodes to nothing.  (A filter here would be pushed below any
+    # repartition of the input and parse every payload twice.)
+    items = (F.when(v.isNotNull() & (first == "{"), F.array(F.struct(F.lit(None).cast("int").alias("i"), v.alias("e"))))
+              .when(v.isNotNull() & (first == "["),
+                    F.transform(as_array, lambda x, i: F.struct(i.alias("i"), x.alias("e")))))
+    exploded = staged.select("topic", "partition", "offset", F.explode(items).alias("item"))
     e = F.col("item.e")
     objects = exploded.where(F.schema_of_variant(e).startswith("OBJECT"))
     dealer = typed_field(e, "$.dealer", "object")
