@@ -88,3 +88,24 @@ def late_rows(table: DataFrame, cursor_column: str, key_column: str, block: int
     lag = F.floor((F.unix_micros(earlier) - F.unix_micros("_ts")) / 1_000_000).cast("bigint")
     return late.select(F.col("_key").alias(key_column), F.col("_ts").alias(cursor_column),
                        earlier.alias("max_earlier_time"), lag.alias("lag_seconds"))
+
+
+def daily_failure_classes(failures: DataFrame) -> DataFrame:
+    """Failed attempts per UTC day, source and error class, for alerting on trends."""
+    # The UTC calendar day, whatever the session time zone.
+    day = F.to_date(F.to_utc_timestamp(F.col("failed_at"), F.current_timezone()))
+    label = error_label(F.col("exception_class"), F.col("message"))
+    return failures.groupBy(day.alias("day"), "source_id", label.alias("error_class")).agg(
+        F.count(F.lit(1)).alias("failed_attempts"), F.countDistinct("run_id").alias("runs"))
+
+
+def page_timing_percentiles(timings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source: timed pages and approximate median and 95th percentile of
+    fetch and processing times, over distinct (run, source, page) timings."""
+    t = timings.dropDuplicates(["run_id", "source_id", "page"])
+    return t.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("timed_pages"),
+        F.percentile_approx("fetch_ms", 0.5, accuracy).alias("fetch_ms_p50"),
+        F.percentile_approx("fetch_ms", 0.95, accuracy).alias("fetch_ms_p95"),
+        F.percentile_approx("process_ms", 0.5, accuracy).alias("process_ms_p50"),
+        F.percentile_approx("process_ms", 0.95, accuracy).alias("process_ms_p95"))

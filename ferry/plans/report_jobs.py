@@ -149,3 +149,20 @@ FROM ({_TABLE_SOURCES}) s JOIN ({_CURSOR_VALUES}) v USING (table_name, ts_col)
 WHERE s.cursor IS NOT NULL
 GROUP BY s.source_id, s.table_name, s.cursor
 """
+
+
+def daily_failure_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed fetch attempts per UTC day, source and error class."""
+    return RP.daily_failure_classes(read_table(spark, folder, "fetch_failures"))
+
+
+def page_timing_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile page fetch and processing times per source."""
+    return RP.page_timing_percentiles(read_table(spark, folder, "page_timings"))
+
+
+DAILY_FAILURE_CLASSES_SQL = f"""
+SELECT CAST(timezone('UTC', failed_at) AS DATE) AS day, source_id, {_LABEL} AS error_class,
+       count(*) AS failed_attempts, count(DISTINCT run_id) AS runs
+FROM fetch_failures GROUP BY 1, 2, 3
+"""

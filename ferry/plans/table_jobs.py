@@ -374,3 +374,43 @@ SELECT f.run_id, f.source_id, s.dataset_id, f.page AS batch_count, f.attempt AS
   f.message AS "errMsg"
 FROM fetch_failures f LEFT JOIN source_configs s ON s.id = f.source_id
 """
+
+
+# Envelope parts and first loads ---------------------------------------------
+
+def _source(spark, folder, source_id, key):
+    sc, ds = registry(spark, folder)
+    specs = TI.load_specs(sc, ds, credentials_key(spark, key), source_ids=[source_id])
+    if not specs:
+        raise LookupError(f"no table source {source_id}")
+    return specs[0]
+
+
+def snapshot_extract(spark: SparkSession, folder: str, source_id: str = "staff_directory_002.1_jdbc",
+                     key: str | None = None) -> DataFrame:
+    """The rows a first load of a source reads: every row, null cursor values included."""
+    spec = _source(spark, folder, source_id, key)
+    return TI.selected_rows(table_reader(spark, folder), spec, snapshot=True)
+
+
+def envelope_batch(spark: SparkSession, folder: str, source_id: str = "dealer_bookings_001.1_jdbc",
+                   key: str | None = None) -> DataFrame:
+    """Each row of a batch-shape source in a one-element array under the dataset's
+    extraction key, with a random id under its dedup key."""
+    spec = _source(spark, folder, source_id, key)
+    E.check_batch_keys(spec.extraction_key, spec.dedup_key)
+    return E.envelope_batch(table_reader(spark, folder).read(spec), spec.extraction_key, spec.dedup_key)
+
+
+def lineage_meta(spark: SparkSession, folder: str, source_id: str = "dealer_bookings_001.1_jdbc",
+                 now: dt.datetime = DEFAULT_NOW, key: str | None = None) -> DataFrame:
+    """The lineage block each row of a source's table carries in its message."""
+    spec = _source(spark, folder, source_id, key)
+    rows = table_reader(spark, folder).read(spec)
+    return rows.select(F.lit(spec.source_id).alias("source_id"),
+                       E.lineage_meta(spec.source_id, spec.table_name, now).alias("ingest_meta"))
+
+
+SNAPSHOT_ROWS_SQL = """
+SELECT * FROM dealer_bookings
+"""

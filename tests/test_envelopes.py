@@ -104,3 +104,27 @@ def test_envelope_stamp_literal_clock(spark):
     now = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     r = TJ.envelope_stamp(spark, tables("sf0.01"), now=now).select("dataset", "syncts").distinct().collect()
     assert [tuple(x) for x in r] == [("staff_directory_002", 1719792000)]
+
+
+def test_envelope_batch_holds_one_row_each(spark):
+    folder = tables("odd")
+    env = TJ.envelope_batch(spark, folder)
+    assert env.columns == ["events", "eid"]
+    table = spark.read.parquet(f"{folder}/staff_records.parquet")
+    assert env.where(F.size("events") != 1).count() == 0
+    assert _multiset(env.select(F.explode("events").alias("r")).select("r.*").collect()) == \
+        _multiset(table.collect())
+
+
+def test_lineage_meta_block(spark):
+    rows = TJ.lineage_meta(spark, tables("sf0.01")).collect()
+    assert rows
+    traces = set()
+    for r in rows:
+        m = r.ingest_meta
+        assert m.source.meta.asDict() == {"id": "dealer_bookings_001.1_jdbc", "connector_type": "jdbc",
+                                          "version": "1.0.0", "entry_source": "staff_records"}
+        assert m.processingStartTime == m.syncts == 1719792000000
+        assert m.timespans == m.error == m.flags == {}
+        traces.add(m.source.trace_id)
+    assert len(traces) == len(rows)

@@ -43,6 +43,8 @@ CASES = [
     (SJ.topic_stream_source, SJ.TOPIC_SOURCE_MESSAGES_SQL),
     (SJ.topic_partition_progress, SJ.PARTITION_PROGRESS_SQL),
     (SJ.oversize_event_quarantine, SJ.OVERSIZE_MESSAGES_SQL),
+    (TJ.snapshot_extract, TJ.SNAPSHOT_ROWS_SQL),
+    (PJ.daily_failure_classes, PJ.DAILY_FAILURE_CLASSES_SQL),
 ]
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(tables(s))]
