@@ -153,7 +153,8 @@ def cursor_of(spec: TableSpec, snapshot: bool):
 
 def selected_rows(reader, spec: TableSpec, snapshot: bool = False) -> DataFrame:
     """The rows a load of ``spec`` selects: from the stored cursor on, or all rows."""
-    rows = reader.read(spec)
+    since = None if snapshot else spec.last_fetch_timestamp
+    rows = reader.read(spec, since_micros=since)
     if spec.timestamp_column not in rows.columns:
         raise ColumnNotFound(f"cursor column not found: {spec.timestamp_column}")
     return incremental_extract(rows, spec.timestamp_column, cursor_of(spec, snapshot))
@@ -349,6 +350,15 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
     return RunReport(outcomes=outcomes, stats=merged, metrics=metrics, details=results)
 
 
+def registry_with_stats(source_configs: DataFrame, stats: DataFrame) -> DataFrame:
+    """The source registry with each source's ``connector_stats`` replaced by
+    its committed stats: the table to write back after a run."""
+    s = stats.select(F.col("source_id").alias("_committed_id"), F.col("connector_stats").alias("_committed"))
+    j = source_configs.join(s, source_configs["id"] == s["_committed_id"], "left")
+    return j.withColumn("connector_stats", F.coalesce("_committed", "connector_stats")) \
+        .drop("_committed_id", "_committed").select(*source_configs.columns)
+
+
 def write_stats(stats: DataFrame, path: str) -> None:
     """Write merged stats back as a registry table."""
     stats.write.mode("overwrite").parquet(path)

@@ -150,6 +150,9 @@ def _run(spark, folder, *, key=None, **kwargs):
                                     key=credentials_key(spark, key), metrics_sink=metrics_sink, **kwargs)
     stats_dir = fresh_dir(spark, "stats")
     TI.write_stats(report.stats, stats_dir)
+    # Write the merged stats back: a new version of the source registry.
+    committed = spark.read.parquet(stats_dir)
+    TI.registry_with_stats(sc, committed).write.parquet(fresh_dir(spark, "registry") + "/source_configs.parquet")
     return sink, report, stats_dir
 
 

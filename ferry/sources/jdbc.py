@@ -107,7 +107,7 @@ class ParquetTableReader:
         if spec.table_name not in self.tables:
             raise TableNotFound(f"table not found: {spec.table_name}")
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, since_micros: int | None = None) -> DataFrame:
         self.check(spec)
         return read_table(self.spark, self.folder, spec.table_name)
 
@@ -123,12 +123,14 @@ class JdbcTableReader:
     """Table sources read over JDBC.
 
     ``url_for`` may map a spec to another URL (for example an embedded
-    database).  With ``num_partitions`` > 1 the read is split into range
-    queries on the cursor column between its least and greatest values.
+    database).  Reads are split into ``num_partitions`` range queries on the
+    cursor column (by default the cluster's default parallelism), with bounds
+    taken from the rows the load selects, so an incremental load spreads over
+    every partition instead of landing in the last one.
     """
 
     def __init__(self, spark: SparkSession, url_for: Callable[[TableSpec], str] | None = None,
-                 num_partitions: int = 1, fetch_size: int = 10_000, check_driver: bool = True):
+                 num_partitions: int | None = None, fetch_size: int = 10_000, check_driver: bool = True):
         self.spark, self.url_for = spark, url_for
         self.num_partitions, self.fetch_size, self.check_driver = num_partitions, fetch_size, check_driver
 
@@ -153,19 +155,24 @@ class JdbcTableReader:
     def read_identity(self, identity) -> DataFrame:
         return self.read(identity)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, since_micros: int | None = None) -> DataFrame:
+        """The source's table; ``since_micros`` is the cursor the load will
+        apply, used only to place the partition bounds."""
         check_table_name(spec.table_name)
         opts = self._options(spec)
-        reader = self.spark.read.format("jdbc").options(**opts)
-        if self.num_partitions > 1 and spec.timestamp_column:
-            col = spec.timestamp_column
-            bounds = (self.spark.read.format("jdbc").options(**opts)
-                      .option("dbtable", spec.table_name).load()
-                      .agg(F.min(col).cast("string"), F.max(col).cast("string")).first())
-            if bounds[0] is not None:
-                reader = (reader.option("partitionColumn", col).option("lowerBound", bounds[0])
-                          .option("upperBound", bounds[1]).option("numPartitions", str(self.num_partitions)))
+        parts = self.num_partitions or self.spark.sparkContext.defaultParallelism
+        base = self.spark.read.format("jdbc").options(**opts).option("dbtable", spec.table_name)
         try:
-            return reader.option("dbtable", spec.table_name).load()
+            reader = base
+            if parts > 1 and spec.timestamp_column:
+                col = F.col(spec.timestamp_column)
+                probe = base.option("pushDownAggregate", "true").load()
+                if since_micros is not None:
+                    probe = probe.where(col >= F.timestamp_micros(F.lit(int(since_micros))))
+                low, high = probe.agg(F.min(col).cast("string"), F.max(col).cast("string")).first()
+                if low is not None and low != high:
+                    reader = (base.option("partitionColumn", spec.timestamp_column).option("lowerBound", low)
+                              .option("upperBound", high).option("numPartitions", str(parts)))
+            return reader.load()
         except Exception as exc:  # the database refused the table or the connection
             raise TableNotFound(str(exc).splitlines()[0] if str(exc) else type(exc).__name__) from None

@@ -44,7 +44,10 @@ def test_jdbc_read_pushes_the_cursor_down(spark):
     table = _derby_orders(spark)
     reader = JdbcTableReader(spark, url_for=lambda spec: DERBY, num_partitions=4)
     cursor = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
-    rows = incremental_extract(reader.read(_spec()), "time", cursor)
+    since = int((cursor - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()) * 1_000_000
+    rows = incremental_extract(reader.read(_spec(), since_micros=since), "time", cursor)
+    sizes = rows.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) == 4, "selected rows spread over every range partition"
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "time" in plan.split("PushedFilters")[1][:200]
     got = Counter(tuple(r) for r in rows.select("id", "time").collect())

@@ -215,3 +215,13 @@ def test_strict_cursor_resumes_without_repeats(spark):
     again = TJ.strict_cursor_extract(spark, folder, cursor=last.time.replace(tzinfo=dt.timezone.utc), key=last.id)
     assert again.where((F.col("time") == F.lit(last.time)) & (F.col("id") == last.id)).count() == 0
     assert again.count() <= t.count()
+
+
+def test_registry_write_back(spark, run):
+    folder, _, report = run
+    sc = spark.read.parquet(f"{folder}/source_configs.parquet")
+    updated = TI.registry_with_stats(sc, report.stats)
+    assert updated.columns == sc.columns and updated.count() == sc.count()
+    stats = {r.source_id: r.connector_stats for r in report.stats.collect()}
+    for r in updated.collect():
+        assert r.connector_stats == stats[r.id]
