@@ -34,8 +34,9 @@ def parse_datasets(datasets: DataFrame) -> DataFrame:
     ``data_version`` null reads as 1.  Each JSON column is parsed once, in its
     own projection, and fields are read from the parsed value.
     """
+    tags = F.col("tags") if "tags" in datasets.columns else F.lit(None).cast("array<string>").alias("tags")
     staged = datasets.select(
-        "id", "type", "status", "data_version", "tags",
+        "id", "type", "status", "data_version", tags,
         parse_object(F.col("extraction_config")).alias("_ec"),
         parse_object(F.col("dataset_config")).alias("_dc"))
     staged = staged.withColumn("_dedup", typed_field(F.col("_ec"), "$.dedup_config", "object"))

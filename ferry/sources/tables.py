@@ -28,3 +28,15 @@ def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """(directory, file pattern) for streaming table ``name`` of ``folder``:
+    the table's own directory when it is one, else its single file."""
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isDirectory(hadoop_path):
+        return path, "*.parquet"
+    return folder, f"{name}.parquet"

@@ -17,7 +17,7 @@ from ferry.operators import topics as TP
 from ferry.operators.registry import stream_source_select
 from ferry.plans.inputs import registry
 from ferry.session import fresh_dir
-from ferry.sources.tables import read_table, spread_small
+from ferry.sources.tables import read_table, spread_small, stream_location
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import routing as RT
 from ferry.streaming.runner import read_sink, run_append, run_complete
@@ -32,7 +32,8 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return open_topic_stream(spark, folder, glob=f"{LOG_TABLE}.parquet")
+    where, glob = stream_location(spark, folder, LOG_TABLE)
+    return open_topic_stream(spark, where, glob=glob)
 
 
 # Batch views of the log -------------------------------------------------------
@@ -104,7 +105,8 @@ def topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sc, ds = registry(spark, folder)
     routes = RT.topic_routes(sc, ds)
     out = fresh_dir(spark, "topic-ingest")
-    stream = open_source_streams(spark, routes, folder, glob=f"{LOG_TABLE}.parquet")
+    where, glob = stream_location(spark, folder, LOG_TABLE)
+    stream = open_source_streams(spark, routes, where, glob=glob)
     start_topic_ingest(stream, routes, f"{out}/sink", f"{out}/checkpoint")
     return read_sink(spark, f"{out}/sink", ROUTED_SCHEMA).select("source_id", "topic", "value")
 
@@ -115,7 +117,8 @@ def topic_stream_source(spark: SparkSession, folder: str, source_id: str = "flee
     src = stream_source_select(sc).where(F.col("source_id") == source_id).first()
     if src is None:
         raise LookupError(f"no topic source {source_id}")
-    stream = open_topic_stream(spark, folder, glob=f"{LOG_TABLE}.parquet", brokers=src.brokers,
+    where, glob = stream_location(spark, folder, LOG_TABLE)
+    stream = open_topic_stream(spark, where, glob=glob, brokers=src.brokers,
                                topics=[src.topic], group_id=f"kafka-{src.topic}-consumer")
     out = fresh_dir(spark, "topic-source")
     run_append(stream.select("value", "topic", "partition", "offset", "timestamp"),
