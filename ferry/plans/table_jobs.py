@@ -9,6 +9,7 @@ they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,16 +144,28 @@ def paged_extract_loop(spark: SparkSession, folder: str, cursor: dt.datetime = M
 # Runs ------------------------------------------------------------------------
 
 def _run(spark, folder, *, key=None, **kwargs):
+    """One connector run; afterwards the metric events, the merged stats and
+    the updated registry are written concurrently (they are independent, and
+    all of them follow the message writes)."""
     sc, ds = registry(spark, folder)
     sink = ParquetTopicSink(fresh_dir(spark, "topics"))
     metrics_sink = ParquetTopicSink(fresh_dir(spark, "metrics"))
     report = TI.run_table_connector(spark, sc, ds, table_reader(spark, folder), sink,
-                                    key=credentials_key(spark, key), metrics_sink=metrics_sink, **kwargs)
+                                    key=credentials_key(spark, key), **kwargs)
     stats_dir = fresh_dir(spark, "stats")
-    TI.write_stats(report.stats, stats_dir)
-    # Write the merged stats back: a new version of the source registry.
-    committed = spark.read.parquet(stats_dir)
-    TI.registry_with_stats(sc, committed).write.parquet(fresh_dir(spark, "registry") + "/source_configs.parquet")
+
+    def write_metrics():
+        metrics_sink.write(report.metrics.select("topic", "value"))
+
+    def write_stats():
+        TI.write_stats(report.stats, stats_dir)
+        # Write the merged stats back: a new version of the source registry.
+        committed = spark.read.parquet(stats_dir)
+        TI.registry_with_stats(sc, committed).write.parquet(fresh_dir(spark, "registry") + "/source_configs.parquet")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(write_metrics), pool.submit(write_stats)]:
+            done.result()
     return sink, report, stats_dir
 
 
