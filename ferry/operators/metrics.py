@@ -56,16 +56,18 @@ _CHUNK_SCHEMA = T.StructType([
 ])
 
 
-def _all_pages(spark: SparkSession, loads: DataFrame, extra: int) -> DataFrame:
+def _all_pages(spark: SparkSession, loads, extra: int) -> DataFrame:
     """(source_id, dataset_id, batch_size, page, n) for pages 1..P+extra of every loaded source.
 
     The driver only lists chunks of at most PAGE_CHUNK pages per source (one
     row per loaded source and chunk); executors expand them.  Row counts
     follow from the selected rows and page size: every page but the last is
-    full, and pages past the end count 0.
+    full, and pages past the end count 0.  ``loads`` is a DataFrame or a
+    list of rows already on the driver.
     """
     chunks = []
-    for r in loads.collect():  # one row per loaded source
+    rows = loads if isinstance(loads, list) else loads.collect()
+    for r in rows:  # one row per loaded source
         last = int(r["pages_published"]) + extra
         for first in range(1, last + 1, PAGE_CHUNK):
             chunks.append((r["source_id"], r["dataset_id"], int(r["selected_rows"]), int(r["batch_size"]),

@@ -299,9 +299,11 @@ def loads_frame(outcomes: DataFrame) -> DataFrame:
 
 def run_metrics(spark: SparkSession, outcomes: DataFrame, view: RegistryView, *,
                 now: dt.datetime | None = None, env: str = "local", run_id: int | None = None,
-                timings: DataFrame | None = None) -> DataFrame:
+                timings: DataFrame | None = None, details: list[SourceOutcome] | None = None) -> DataFrame:
     """The run's metric events as messages on the metrics topic."""
-    loads = loads_frame(outcomes)
+    loads = loads_frame(outcomes) if details is None else [
+        {"source_id": o.source_id, "dataset_id": o.dataset_id, "selected_rows": o.selected_rows,
+         "batch_size": o.batch_size, "pages_published": o.pages_published} for o in details if o.loaded]
     failed = outcomes.where(F.col("failed_attempts") > 0).select(
         F.lit(run_id).cast("bigint").alias("run_id"), "source_id", F.lit(1).alias("page"),
         F.col("failed_attempts").cast("int").alias("attempt"),
@@ -344,7 +346,7 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
         results = list(pool.map(one, specs))
     outcomes = outcomes_frame(spark, results)
     merged = commit_stats(view.sources, outcomes)
-    metrics = run_metrics(spark, outcomes, view, now=now, env=env)
+    metrics = run_metrics(spark, outcomes, view, now=now, env=env, details=results)
     if metrics_sink is not None:
         metrics_sink.write(metrics.select("topic", "value"))
     return RunReport(outcomes=outcomes, stats=merged, metrics=metrics, details=results)
