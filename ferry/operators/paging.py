@@ -5,9 +5,9 @@ ascending with nulls last, then tie-breaking columns).  Numbering rows with a
 global ``row_number`` window would move every row into one task, so positions
 are computed in three distributed steps instead:
 
-1. range-partition the rows on the full sort key and sort each partition
-   (Spark samples the key, so a heavily tied timestamp is still split by the
-   tie-breakers);
+1. range-partition the rows on the full sort key, plus a per-row id, and
+   sort each partition (Spark samples the key, so a heavily tied timestamp is
+   split by the tie-breakers and a large group of exact copies by the id);
 2. take each row's ordinal inside its partition and checkpoint the result to
    the shared checkpoint folder, so every later pass sees one order and an
    executor loss does not re-draw the ranges;
@@ -71,8 +71,12 @@ def assign_positions(df: DataFrame, order: list[Column], partitions: int | None
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(f"`{c}`") for c in df.columns]
-    ranked = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
+    # A last tie-breaker that differs between exact copies lets the sampled
+    # ranges split even a huge group of identical rows; copies stay adjacent.
+    keyed = df.withColumn("_copy", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_copy").asc()]
+    ranked = (keyed.repartitionByRange(n, *full_order)
+              .sortWithinPartitions(*full_order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -225,3 +225,16 @@ def test_registry_write_back(spark, run):
     stats = {r.source_id: r.connector_stats for r in report.stats.collect()}
     for r in updated.collect():
         assert r.connector_stats == stats[r.id]
+
+
+def test_copies_of_one_row_spread_over_range_partitions(spark):
+    # A third of the rows are exact copies of one row.
+    base = [(i, f"n{i}") for i in range(600)] + [(7, "same")] * 300
+    df = spark.createDataFrame(base, "id int, name string").withColumn("time", F.lit(None).cast("timestamp"))
+    ranked = P.assign_positions(df, P.cursor_order(df, "time"), partitions=8)
+    assert sorted(r.position for r in ranked.collect()) == list(range(1, 901))
+    copies = ranked.where(F.col("name") == "same").select("position").collect()
+    positions = sorted(r.position for r in copies)
+    assert positions == list(range(positions[0], positions[0] + 300))
+    checkpointed = ranked.where(F.col("name") == "same").groupBy(F.spark_partition_id()).count().collect()
+    assert len(checkpointed) > 1, "the copies are not all in one partition"
