@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from ferry.functions.ids import stable_id, utc_text
 from ferry.functions.json import JSON_OPTIONS, to_json_text
-from ferry.functions.timefmt import epoch_micros
 from ferry.operators import metrics as M
 from ferry.operators.cursor_counts import cursor_counts
 from ferry.operators.envelope import CONNECTOR_VERSION, EnvelopeError, check_batch_keys, table_message

@@ -1,7 +1,6 @@
 """Every job of the library runs over the smallest tables, entirely in the JVM."""
 
 import inspect
-import os
 
 import pytest
 from pyspark.sql import functions as F

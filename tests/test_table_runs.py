@@ -4,7 +4,6 @@ import datetime as dt
 import json
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
