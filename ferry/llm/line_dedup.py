@@ -44,10 +44,12 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length:
     place = ["high", "low", "block"]
     in_order = Window.partitionBy(*place).orderBy("doc_id", "digest", "position")
     document = F.struct("doc_id", "digest")
-    common = (keys.repartitionByRange(*place).sortWithinPartitions(*place, "doc_id", "digest", "position")
-              .withColumn("before", F.lag(document).over(in_order))
-              .where(~document.eqNullSafe(F.col("before")))
-              .groupBy("high", "low").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
+    # Written out so that the join below can split the uses of a very common line.
+    common = cut_lineage(
+        keys.repartitionByRange(*place).sortWithinPartitions(*place, "doc_id", "digest", "position")
+        .withColumn("before", F.lag(document).over(in_order))
+        .where(~document.eqNullSafe(F.col("before")))
+        .groupBy("high", "low").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
     word = F.floor(F.col("position") / 64).cast("int")
     bit = F.expr("shiftleft(1L, position % 64)")
     marks = (keys.join(common, ["high", "low"], "left_semi").groupBy("doc_id", "digest", word.alias("word"))
