@@ -28,10 +28,10 @@ from ferry.sources.tables import read_table
 DECAY = 0.6  # for each skipped character
 # Places of the second and third character after the first; at most two are skipped.
 STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
-LEAST = 0.3  # similarities below this count as none
+LEAST = 0.35  # similarities below this count as none
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 MARKS = ".,;:!?\"'()[]{}"
-REMEMBERED = 400_000  # words
+REMEMBERED = 400_000  # words in each of two generations
 
 
 def subsequences(word: str) -> dict[int, float]:
@@ -64,6 +64,7 @@ class LandmarkKernel:
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self._slots(self.keys)] = True
         self.seen: dict[str, np.ndarray | None] = {}
+        self.older = self.seen
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
@@ -93,27 +94,33 @@ class LandmarkKernel:
         near = bound[who] >= LEAST
         who, row, weight = who[near], row[near], weight[near]
         order = np.argsort(who, kind="stable")
-        who, row, weight = who[order], row[order], weight[order]
+        who, row, weight = who[order], row[order], weight[order].astype(np.float32)
         result: list[np.ndarray | None] = [None] * len(words)
         firsts = np.flatnonzero(np.diff(who, prepend=-1))
-        for first, end in zip(firsts, np.append(firsts[1:], len(who))):
-            word = int(who[first])
-            close = weight[first:end].astype(np.float32) @ self.weights[row[first:end]]
-            if close.max() < LEAST * size[word] ** 0.5:
-                continue
-            close /= np.float32(norm(words[word]))
-            if close.max() >= LEAST:
-                result[word] = np.where(close >= LEAST, close, 0).astype(np.float32)
+        for start in range(0, len(firsts), 2000):
+            own = firsts[start:start + 2000]
+            end = firsts[start + 2000] if start + 2000 < len(firsts) else len(who)
+            close = np.add.reduceat(self.weights[row[own[0]:end]] * weight[own[0]:end, None], own - own[0])
+            names = who[own]
+            for i in np.flatnonzero(close.max(axis=1) >= LEAST * np.sqrt(size[names])):
+                word = int(names[i])
+                exact = close[i] / np.float32(norm(words[word]))
+                if exact.max() >= LEAST:
+                    result[word] = np.where(exact >= LEAST, exact, 0).astype(np.float32)
         return result
 
     def describe(self, texts: list[str]) -> Iterator[np.ndarray]:
         """For each text the greatest similarity of any of its words to each landmark."""
         none = np.zeros(self.weights.shape[1], dtype=np.float32)
         for part in portions(texts):
-            words = [set(SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower()).split()) for text in part]
-            new = list(set().union(*words) - self.seen.keys())
-            if len(self.seen) + len(new) > REMEMBERED:
-                self.seen, new = {}, list(set().union(*words))
+            words = [set(SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower().replace(".", " ").replace(",", " "))
+                         .split()) for text in part]
+            if len(self.seen) > REMEMBERED:
+                self.seen, self.older = {}, self.seen
+            new = set().union(*words) - self.seen.keys()
+            again = new & self.older.keys()
+            self.seen.update(zip(again, map(self.older.__getitem__, again)))
+            new = list(new - again)
             for start in range(0, len(new), 20_000):
                 some = new[start:start + 20_000]
                 self.seen.update(zip(some, self.similarities([word.strip(MARKS) for word in some])))
@@ -130,12 +137,14 @@ def worker_kernel(landmarks: tuple[str, ...]) -> LandmarkKernel:
 
 def choose_landmarks(sample: DataFrame, landmarks: int) -> tuple[str, ...]:
     """The words whose texts are labelled 1 most clearly more often than texts are on the whole."""
-    rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    words = sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
+    seen = sample.agg(F.avg("label").alias("rate"), F.sum("label").alias("ones")).first()
+    rate, least = seen.rate or 0.0, max(2, 0.01 * (seen.ones or 0))
+    # Copies of one text would make any of its words look telling.
+    words = sample.dropDuplicates(["text"]).select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
     found = (words.where("length(word) between 3 and 40").groupBy("word")
-             .agg(F.sum("label").alias("ones"), F.count("*").alias("n"))
-             .withColumn("excess", (F.col("ones") - F.col("n") * rate) / F.sqrt(F.col("n") + 1))
-             .where("ones >= 2 and excess > 0").orderBy(F.desc("excess"), "word").limit(landmarks))
+             .agg(F.sum("label").alias("ones"), F.count("*").alias("n")).where(F.col("ones") >= least)
+             .withColumn("excess", (F.col("ones") - F.col("n") * rate) / F.sqrt(F.col("n") * rate + 1))
+             .where("excess > 1.5").orderBy(F.desc("excess"), "word").limit(landmarks))
     return tuple(row.word for row in found.collect())
 
 
@@ -152,7 +161,7 @@ def fit_machine(features: np.ndarray, labels: np.ndarray, steps: int = 300, pena
     return weights
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, landmarks: int = 200
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, landmarks: int = 100
                  ) -> tuple[tuple[str, ...], np.ndarray, float]:
     """Landmarks, their weights and the bias of a calibrated model.
 
