@@ -30,6 +30,15 @@ def word_count(text: Column) -> Column:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there, so
-    that later steps neither repeat its work nor depend on single executors."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    that later steps neither repeat its work nor depend on single executors.
+
+    The shuffle files behind it are no longer needed then and are deleted.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(setting, before)
