@@ -63,6 +63,25 @@ def single_value(col: Column) -> Column:
     return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+# Strict syntax, and no limit on the size of numbers, texts or nesting.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "2147483647",
+           "maxNumLen": "2147483647", "maxStringLen": "2147483647", "mode": "PERMISSIVE"}
+
+
+def is_one_json_value(col: Column) -> Column:
+    """Whether a text is exactly one valid JSON value, whatever its size.
+
+    The text is put before a closing field, once as a value and once as the only
+    element of an array.  The parser skips it without building it, and finds the
+    field both times only if the text is one whole value.
+    """
+    def closed(before: str, after: str) -> Column:
+        text = F.concat(F.lit('{"p":' + before), col, F.lit(after + ',"END":1}'))
+        return F.coalesce(F.from_json(text, "END int", _STRICT)["END"] == 1, F.lit(False))
+
+    return closed("", "") & closed("[", "]")
+
+
 def payload_label(col: Column) -> Column:
     """'ARRAY', 'OBJECT' or 'NOT_A_JSON' for a text payload.
 
@@ -71,7 +90,7 @@ def payload_label(col: Column) -> Column:
     followed by anything else are NOT_A_JSON.
     """
     first = F.substring(F.regexp_replace(col, r"^[ \t\n\r]+", ""), 1, 1)
-    valid = single_value(col).isNotNull()
+    valid = is_one_json_value(col)
     return (F.when(valid & (first == "["), F.lit(ARRAY))
              .when(valid & (first == "{"), F.lit(OBJECT))
              .otherwise(F.lit(NOT_A_JSON)))

@@ -159,6 +159,17 @@ def selected_rows(reader, spec: TableSpec, snapshot: bool = False) -> DataFrame:
     return incremental_extract(rows, spec.timestamp_column, cursor_of(spec, snapshot))
 
 
+# Error conditions and classes of a scan that fails while its rows are being written.
+READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE", "FAILED_JDBC", "java.sql.SQL")
+
+
+def failed_read(out: SourceOutcome, exc: Exception) -> SourceOutcome:
+    """``out`` with one failed attempt and the whole message of its error."""
+    out.failed_attempts, out.error_message = 1, str(exc)
+    out.error_class = exc.exception_class if isinstance(exc, ReadError) else type(exc).__name__
+    return out
+
+
 def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.datetime | None = None,
                    snapshot: bool = False, connector_version: str = CONNECTOR_VERSION,
                    meta_field: str = DEFAULT_META_FIELD, extra_columns: dict | None = None,
@@ -173,21 +184,21 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
     """
     check_cap(cap)
     out = SourceOutcome(spec.source_id, spec.dataset_id, spec.table_name, spec.batch_size)
-    out.job_error = job_error(spec, meta_field)
-    if out.job_error:
-        return out
+    size, ts = spec.batch_size, spec.timestamp_column
     try:
+        # A source that can't be read never gets as far as its configuration.
         sel = selected_rows(reader, spec, snapshot)
-    except ReadError as exc:
-        out.failed_attempts, out.error_class, out.error_message = 1, exc.exception_class, str(exc)
-        return out
-    size, ts = int(spec.batch_size), spec.timestamp_column
-    if cap == -1:
+        out.job_error = job_error(spec, meta_field)
+        if out.job_error:
+            return out
+        size = int(size)
         published = sel
-    else:
-        out.selected_rows = sel.count()
-        keep = pages_published(out.selected_rows, size, cap) * size
-        published = first_rows(sel, cursor_order(sel, ts), keep).drop("position")
+        if cap != -1:
+            out.selected_rows = sel.count()
+            keep = pages_published(out.selected_rows, size, cap) * size
+            published = first_rows(sel, cursor_order(sel, ts), keep).drop("position")
+    except Exception as exc:  # whatever stops a read is this source's failure, not the run's
+        return failed_read(out, exc)
     message_id = None
     if stable_ids:
         message_id = stable_id(spec.source_id, to_json_text(F.struct(*[F.col(f"`{c}`") for c in published.columns])))
@@ -204,9 +215,10 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
     messages = messages.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("_cursor").alias("high_water"))
     try:
         sink.write(messages.drop("_cursor"))
-    except Exception as exc:  # the sink refused the batch: report the source, keep its stats
-        first_line = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-        out.job_error, out.error_class = first_line[:500], type(exc).__name__
+    except Exception as exc:  # report the source, keep its stats
+        if any(sign in str(exc) for sign in READ_FAILURES):
+            return failed_read(out, exc)
+        out.job_error, out.error_class = str(exc).strip() or type(exc).__name__, type(exc).__name__
         return out
     written = seen.get
     out.published_rows = int(written["rows"])

@@ -26,6 +26,7 @@ from ferry.plans import table_ingest as TI
 from ferry.plans.inputs import credentials_key, registry, table_reader
 from ferry.session import fresh_dir
 from ferry.sources.tables import read_table
+from ferry.streaming.runner import rows_if_any
 from ferry.sources.topics import ParquetTopicSink
 
 UTC = dt.timezone.utc
@@ -170,10 +171,7 @@ def _run(spark, folder, *, key=None, **kwargs):
 
 
 def _published(spark: SparkSession, sink: ParquetTopicSink, columns: list[str]) -> DataFrame:
-    try:
-        return sink.read(spark).select(*columns)
-    except Exception:  # nothing was published, so the log has no files
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    return rows_if_any(lambda: sink.read(spark).select(*columns), spark, ", ".join(f"{c} string" for c in columns))
 
 
 def table_ingest(spark: SparkSession, folder: str, source_id: str = "depot_inventory_003.1_jdbc",

@@ -175,4 +175,7 @@ class JdbcTableReader:
                               .option("upperBound", high).option("numPartitions", str(parts)))
             return reader.load()
         except Exception as exc:  # the database refused the table or the connection
-            raise TableNotFound(str(exc).splitlines()[0] if str(exc) else type(exc).__name__) from None
+            failure = ReadError(str(exc) or type(exc).__name__)
+            named = re.search(r"(?:[\w$]+\.)+[\w$]*(?:Exception|Error)\b", str(exc))
+            failure.exception_class = named[0] if named else ReadError.exception_class
+            raise failure from None

@@ -28,7 +28,10 @@ TOPIC_SCHEMA = T.StructType([
 
 
 class ParquetTopicSink:
-    """Append-only message log in Parquet, partitioned by topic.
+    """Append-only message log in Parquet, in one folder per topic.
+
+    ``topic`` is also stored as a column, since a name such as 007 read from a
+    folder name would become a number.
 
     Every write lands in its own ``batch=<id>`` folder, so concurrent writers
     never share a commit folder and a failed write leaves no partial batch.
@@ -39,10 +42,11 @@ class ParquetTopicSink:
 
     def write(self, messages: DataFrame) -> None:
         batch = f"{self.path}/batch=b{uuid.uuid4().hex}"
-        messages.write.mode("errorifexists").partitionBy("topic").parquet(batch)
+        (messages.withColumn("folder", F.col("topic")).write.mode("errorifexists").partitionBy("folder")
+         .parquet(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path).parquet(self.path).drop("batch")
+        return spark.read.option("basePath", self.path).parquet(self.path).drop("batch", "folder")
 
 
 class KafkaTopicSink:

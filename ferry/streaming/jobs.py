@@ -20,7 +20,7 @@ from ferry.session import fresh_dir
 from ferry.sources.tables import read_table, spread_small, stream_location
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import routing as RT
-from ferry.streaming.runner import read_sink, run_append, run_complete
+from ferry.streaming.runner import read_sink, rows_if_any, run_append, run_complete
 from ferry.streaming.topic_connector import ROUTED_SCHEMA, open_source_streams, open_topic_stream, start_topic_ingest
 
 LOG_TABLE = "topic_messages"
@@ -92,10 +92,7 @@ def topic_backfill_ingest(spark: SparkSession, folder: str,
                                     (F.col("timestamp") < utc_literal(end)))
     sink = ParquetTopicSink(fresh_dir(spark, "backfill"))
     sink.write(RT.route_messages(log, routes, now=now))
-    try:
-        return sink.read(spark).select("source_id", "topic", "value")
-    except Exception:  # nothing in the range
-        return spark.createDataFrame([], ROUTED_SCHEMA)
+    return rows_if_any(lambda: sink.read(spark).select("source_id", "topic", "value"), spark, ROUTED_SCHEMA)
 
 
 # Streams -----------------------------------------------------------------------

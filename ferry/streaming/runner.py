@@ -7,6 +7,9 @@ and the file sink's commit log keeps each batch exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,9 +48,16 @@ def run_complete(stream: DataFrame, table_path: str, checkpoint: str, name: str
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows a streaming sink committed, or an empty frame before the first commit."""
+    return rows_if_any(lambda: spark.read.schema(schema).parquet(path), spark, schema)
+
+
+def rows_if_any(read: Callable[[], DataFrame], spark: SparkSession, schema: str) -> DataFrame:
+    """What ``read`` gives, or an empty frame if its folder or files don't exist yet; other errors are raised."""
     try:
-        return spark.read.parquet(path)
-    except Exception:  # no batch has been committed yet
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -46,7 +46,7 @@ EDGE_PAYLOADS = [
     '{}', '[]', '', '  ', None, '[1]\n', '\t{"a":[1,{"b":2}]}\r\n', '{"a":"\\u00e9"}', '[1][2]', '{"a":1}}',
     '[01]', '[1.]', '{"a":tru}', '[true]', '{"a":"x\ty"}', '[-0]', '[1e5]', '[.5]', '{a:1}', '[1,2',
     '{"a":1,}', '[1],[2]', ' [1]', '[1] ', '{"k":"v"} ', '[Infinity]', '["\\ud800"]',
-    '[' * 300 + ']' * 300, '{"x":"' + 'y' * 200_000 + '"}',
+    '[' * 300 + ']' * 300, '[' * 1100 + ']' * 1100, '[' + '7' * 1200 + ']', '["' + 'z' * 21_000_000 + '"]', '{"x":"' + 'y' * 200_000 + '"}',
 ]
 
 

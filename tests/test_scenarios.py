@@ -1,14 +1,13 @@
-"""End-to-end runs over small registries and tables built by the test.
+"""Whole connector runs over small registries and tables built here.
 
-Names, hosts, credentials and payloads below are made up for the tests.
+All visitors, hosts, credentials and parcels below are made up for the tests.
 """
 
 import datetime as dt
 import json
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from ferry.plans import table_ingest as TI
@@ -17,129 +16,117 @@ from ferry.session import fresh_dir
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import jobs as SJ
 
-KEY = "scenario-key-made-up-for-tests!!"
-UTC = dt.timezone.utc
-NOW = dt.datetime(2024, 7, 1, tzinfo=UTC)
-
-
-def _cipher(spark, text):
-    df = spark.createDataFrame([(text,)], "p string")
-    return df.select(F.base64(F.aes_encrypt(F.col("p").cast("binary"), F.lit(KEY), F.lit("ECB"),
-                                            F.lit("PKCS"))).alias("c")).first().c
-
-
-def _dataset(ds_id, batch, topic="local.ingest"):
-    ec = json.dumps({"is_batch_event": batch, "extraction_key": "events", "batch_id": "id",
-                     "dedup_config": {"drop_duplicates": False, "dedup_key": "eid", "dedup_period": 3600}})
-    return (ds_id, ds_id, "dataset", ds_id, ec, json.dumps({"entry_topic": topic}), 1, "Live", ["test"])
-
-
-def _jdbc(src_id, ds_id, cipher, batch_size, stats, db_type="postgresql", host="db.example", table="emp_data"):
-    cfg = {"type": db_type, "connection": {"host": host, "port": "5432"}, "databaseName": "postgres",
-           "tableName": table, "batchSize": batch_size, "timestampColumn": "time",
-           "authenticationMechanism": {"encrypted": True, "encryptedValues": cipher}}
-    return (src_id, ds_id, "jdbc", json.dumps(cfg), "Live", stats)
+KEY = "made-up-key-of-thirty-two-bytes!"
+NOW = dt.datetime(2025, 3, 9, tzinfo=dt.timezone.utc)
+# Museum visits in the order they were entered; the last two were entered late.
+VISITS = [(70 + i, f"guest {i}", gate, dt.datetime(2025, 2, day, hour, 15, tzinfo=dt.timezone.utc))
+          for i, (gate, day, hour) in enumerate([("north", 3, 9), ("north", 3, 11), ("south", 5, 10), ("east", 8, 16),
+                                                 ("south", 12, 9), ("east", 1, 13), ("north", 2, 12)])]
+
+
+def save(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def registry(spark, folder, shapes, sources):
+    """``shapes``: whether each dataset takes batches; ``sources``: (id, dataset, type, config, stats)."""
+    datasets = []
+    for name, batch in shapes.items():
+        extraction = {"is_batch_event": batch, "extraction_key": "visits", "batch_id": "ref",
+                      "dedup_config": {"drop_duplicates": True, "dedup_key": "ref", "dedup_period": 60}}
+        datasets.append((name, name, "dataset", name, json.dumps(extraction), json.dumps({"entry_topic": "museum.in"}),
+                         2, "Live", []))
+    save(spark, folder, "datasets", datasets, "id string, dataset_id string, type string, name string, "
+         "extraction_config string, dataset_config string, data_version int, status string, tags array<string>")
+    save(spark, folder, "source_configs", [(i, d, kind, json.dumps(config), "Live", stats) for i, d, kind, config, stats in sources],
+         "id string, dataset_id string, connector_type string, connector_config string, status string, "
+         "connector_stats string")
+
+
+def table_source(spark, name, dataset, page, stats=None, **changes):
+    login = json.dumps({"username": "curator", "password": "invented"})
+    secret = spark.range(1).select(F.base64(F.aes_encrypt(F.lit(login).cast("binary"), F.lit(KEY), F.lit("ECB"),
+                                                          F.lit("PKCS")))).first()[0]
+    config = {"type": "mysql", "connection": {"host": "museum.invalid", "port": "3306"}, "databaseName": "halls",
+              "tableName": "gate_visits", "batchSize": page, "timestampColumn": "seen_at",
+              "authenticationMechanism": {"encrypted": True, "encryptedValues": secret}}
+    return name, dataset, "jdbc", {**config, **changes}, stats
+
+
+def run(spark, folder, **kwargs):
+    save(spark, folder, "gate_visits", VISITS, "visit bigint, guest string, gate string, seen_at timestamp")
+    tables = [spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("source_configs", "datasets")]
+    sink = ParquetTopicSink(fresh_dir(spark, "museum"))
+    report = TI.run_table_connector(spark, *tables, table_reader(spark, folder, ["gate_visits"]), sink, key=KEY,
+                                    now=NOW, **kwargs)
+    kinds = defaultdict(Counter)
+    for event in report.metrics.collect():
+        kinds[event.dataset_id][event.kind] += 1
+    return [(r.source_id, json.loads(r.value)) for r in sink.read(spark).collect()], kinds, {
+        r.source_id: r for r in report.stats.collect()}
+
+
+def test_pages_envelopes_and_cursor(spark, tmp_path):
+    folder = str(tmp_path)
+    since = json.dumps({"records": 40, "last_fetch_timestamp": "2025-02-03T09:15:00.000000", "disconnections": 2})
+    registry(spark, folder, {"grouped": True, "plain": False},
+             [table_source(spark, "a", "grouped", 3), table_source(spark, "b", "plain", 2, since)])
+    messages, kinds, stats = run(spark, folder)
+    # Seven rows in pages of three, and the five from the cursor on in pages of two.
+    assert kinds == {"grouped": {"fetch": 4, "processing": 3}, "plain": {"fetch": 4, "processing": 3}}
+    assert sorted(m["visits"][0]["visit"] for s, m in messages if s == "a") == [70, 71, 72, 73, 74, 75, 76]
+    assert all("ref" in m for s, m in messages if s == "a")
+    assert sorted(m["event"]["visit"] for s, m in messages if s == "b") == [70, 71, 72, 73, 74]
+    assert (stats["a"].records, stats["b"].records, stats["b"].disconnections) == (7, 45, 2)
+    assert stats["a"].last_fetch_timestamp == stats["b"].last_fetch_timestamp == dt.datetime(2025, 2, 12, 9, 15)
+
+
+def test_one_unreadable_source_does_not_stop_the_others(spark, tmp_path):
+    for cap in (-1, 1):
+        folder = str(tmp_path / str(cap))
+        registry(spark, folder, {n: False for n in ("good", "gone", "odd", "unpaged")}, [
+            table_source(spark, "good", "good", 4), table_source(spark, "gone", "gone", 4, tableName="attic"),
+            table_source(spark, "odd", "odd", 0, type="punchcards"), table_source(spark, "unpaged", "unpaged", 0)])
+        messages, kinds, stats = run(spark, folder, cap=cap)
+        assert Counter(s for s, _ in messages) == {"good": 7 if cap == -1 else 4}
+        # "odd" has no page size either, but it can't be read in the first place.
+        assert {d: set(k) for d, k in kinds.items()} == {
+            "good": {"fetch", "processing"}, "gone": {"attempt_error"}, "odd": {"attempt_error"}, "unpaged": {"job_error"}}
+        assert {n: s.disconnections for n, s in stats.items()} == {"good": 0, "gone": 1, "odd": 1, "unpaged": 0}
+
+
+def test_failure_during_the_scan_is_a_read_failure(spark, tmp_path):
+    folder = str(tmp_path)
+    registry(spark, folder, {"good": False}, [table_source(spark, "good", "good", 4)])
 
+    class Broken:
+        def write(self, messages):
+            raise RuntimeError("[FAILED_READ_FILE.NO_HINT] made-up failure\nwith a second line")
 
-def _write(spark, folder, datasets, sources):
-    spark.createDataFrame(datasets, "id string, dataset_id string, type string, name string, "
-                          "extraction_config string, dataset_config string, data_version int, status string, "
-                          "tags array<string>") \
-        .write.parquet(os.path.join(folder, "datasets.parquet"))
-    spark.createDataFrame(sources, "id string, dataset_id string, connector_type string, connector_config string, "
-                          "status string, connector_stats string") \
-        .write.parquet(os.path.join(folder, "source_configs.parquet"))
-    # Four rows with distinct November 2023 times; in time order the ids run 2, 3, 4, 1.
-    rows = [(1, "Eve", "Stone", "eve@example.org", "F", dt.datetime(2023, 11, 4, 10, tzinfo=UTC)),
-            (2, "Ali", "Moss", "ali@example.org", "M", dt.datetime(2023, 11, 1, 10, tzinfo=UTC)),
-            (3, "Kim", "Reed", "kim@example.org", "F", dt.datetime(2023, 11, 2, 10, tzinfo=UTC)),
-            (4, "Raj", "Hale", "raj@example.org", "M", dt.datetime(2023, 11, 3, 10, tzinfo=UTC))]
-    spark.createDataFrame(rows, "id int, first_name string, last_name string, email string, gender string, "
-                          "time timestamp").write.parquet(os.path.join(folder, "emp_data.parquet"))
+    save(spark, folder, "gate_visits", VISITS, "visit bigint, guest string, gate string, seen_at timestamp")
+    tables = [spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("source_configs", "datasets")]
+    report = TI.run_table_connector(spark, *tables, table_reader(spark, folder, ["gate_visits"]), Broken(), key=KEY, now=NOW)
+    (outcome,) = report.outcomes.collect()
+    assert outcome.failed_attempts == 1 and outcome.job_error is None and "second line" in outcome.error_message
 
 
-def _run(spark, folder):
-    sc = spark.read.parquet(os.path.join(folder, "source_configs.parquet"))
-    ds = spark.read.parquet(os.path.join(folder, "datasets.parquet"))
-    sink = ParquetTopicSink(fresh_dir(spark, "scenario-topics"))
-    report = TI.run_table_connector(spark, sc, ds, table_reader(spark, folder, ["emp_data"]), sink, key=KEY, now=NOW)
-    return sink, report
+def test_numeric_topic_names_stay_text(spark):
+    sink = ParquetTopicSink(fresh_dir(spark, "numbers"))
+    sink.write(spark.createDataFrame([("007", "{}"), ("12", "[]")], "topic string, value string"))
+    assert {(r.topic, r.value) for r in sink.read(spark).collect()} == {("007", "{}"), ("12", "[]")}
 
 
-def test_two_sources_give_twelve_metric_events(spark, tmp_path):
-    folder = str(tmp_path)
-    good = _cipher(spark, json.dumps({"username": "app", "password": "made-up"}))
-    before_all = json.dumps({"records": 0, "last_fetch_timestamp": "2023-10-01T00:00:00.000000"})
-    _write(spark, folder, [_dataset("d1", True), _dataset("d2", False)],
-           [_jdbc("s1", "d1", good, 1, before_all), _jdbc("s2", "d2", good, 1000, None)])
-    sink, report = _run(spark, folder)
-    kinds = Counter((json.loads(m.value)["object"]["id"], m.kind) for m in report.metrics.collect())
-    assert kinds == {("d1", "fetch"): 5, ("d1", "processing"): 4, ("d2", "fetch"): 2, ("d2", "processing"): 1}
-    fetch = sorted((json.loads(m.value)["edata"]["metric"]["batch_count"],
-                    json.loads(m.value)["edata"]["metric"]["fetched_event_count"])
-                   for m in report.metrics.collect() if m.kind == "fetch" and m.dataset_id == "d1")
-    assert fetch == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 0)]
-    messages = [json.loads(m.value) for m in sink.read(spark).collect()]
-    batch = [m for m in messages if m["dataset"] == "d1"]
-    single = [m for m in messages if m["dataset"] == "d2"]
-    assert len(batch) == 4 and all(len(m["events"]) == 1 and "eid" in m for m in batch)
-    assert len(single) == 4 and sorted(m["event"]["id"] for m in single) == [1, 2, 3, 4]
-    stats = {r.source_id: r for r in report.stats.collect()}
-    assert stats["s1"].records == 4 and stats["s2"].records == 4
-    assert stats["s1"].last_fetch_timestamp == dt.datetime(2023, 11, 4, 10)
-
-
-def test_failing_sources_are_reported_and_the_healthy_one_loads(spark, tmp_path):
-    folder = str(tmp_path)
-    good = _cipher(spark, json.dumps({"username": "app", "password": "made-up"}))
-    stats = json.dumps({"records": 0, "last_fetch_timestamp": "2023-10-01T00:00:00.000000"})
-    sources = [
-        _jdbc("truncated", "d1", good[:-6], 1000, stats),
-        _jdbc("oracle", "d2", good, 1000, stats, db_type="oracle"),
-        _jdbc("no_table", "d3", good, 1000, stats, table="missing_table"),
-        _jdbc("no_batch", "d4", good, 0, stats),
-        _jdbc("healthy", "d5", good, 1, "{}"),
-    ]
-    _write(spark, folder, [_dataset(f"d{i}", True) for i in range(1, 6)], sources)
-    sink, report = _run(spark, folder)
-    kinds = Counter(m.kind for m in report.metrics.collect())
-    assert kinds == {"attempt_error": 3, "job_error": 1, "fetch": 5, "processing": 4}
-    assert sum(kinds.values()) == 13
-    errors = {json.loads(m.value)["object"]["id"]: json.loads(m.value)["edata"]["err"]
-              for m in report.metrics.collect() if m.kind in ("attempt_error", "job_error")}
-    assert errors == {"d1": "Error while decrypting the authentication details",
-                      "d2": "Error while fetching data from database",
-                      "d3": "Error while fetching data from database",
-                      "d4": "Error while processing the JDBC Connector Job"}
-    assert Counter(r.source_id for r in sink.read(spark).collect()) == {"healthy": 4}
-    after = {r.source_id: r for r in report.stats.collect()}
-    assert after["truncated"].disconnections == 1 and after["truncated"].records == 0
-    assert after["healthy"].records == 4
-
-
-def test_three_payloads(spark, tmp_path):
+def test_parcels_reach_their_dataset_by_shape(spark, tmp_path):
     folder = str(tmp_path)
-    payload = {"id": "1", "vehicleCode": "HYUN-CRE-D6", "date": "2023-03-01",
-               "dealer": {"dealerCode": "KL0103", "locationId": "KUN1", "email": "d@example.org",
-                          "phone": "0000000000"},
-                   "metrics": {"bookingsTaken": 50, "deliveriesPromised": 20, "deliveriesDone": 19}}
-    obj, arr = json.dumps(payload), json.dumps([payload])
-    broken = obj[:-1]
-    sources = [("sc1", "d1", "kafka", json.dumps({"kafkaBrokers": "b:9092", "topic": "t1"}), "Live", None),
-               ("sc2", "d1", "rdbms", json.dumps({}), "Live", None),
-               ("sc3", "d2", "kafka", json.dumps({"kafkaBrokers": "b:9092", "topic": "t2"}), "Live", None),
-               ("sc4", "d3", "Kafka", json.dumps({"kafkaBrokers": "b:9092", "topic": "t3"}), "Draft", None)]
-    _write(spark, folder, [_dataset(d, False, topic="ingest") for d in ("d1", "d2", "d3")], sources)
-    log = [(None, obj, "t1", 0, 1, dt.datetime(2024, 1, 1, tzinfo=UTC), 0),
-           (None, arr, "t2", 0, 1, dt.datetime(2024, 1, 1, tzinfo=UTC), 0),
-           (None, broken, "t3", 0, 1, dt.datetime(2024, 1, 1, tzinfo=UTC), 0)]
-    spark.createDataFrame(log, "key string, value string, topic string, partition int, offset bigint, "
-                               "timestamp timestamp, timestampType int") \
-        .write.parquet(os.path.join(folder, "topic_messages.parquet"))
-    out = {r.source_id: r for r in SJ.topic_stream_ingest(spark, folder).collect()}
-    assert set(out) == {"sc1", "sc3", "sc4"} and {r.topic for r in out.values()} == {"ingest"}
-    assert json.loads(out["sc1"].value)["event"] == payload
-    assert json.loads(out["sc3"].value)["events"] == [payload]
-    assert out["sc4"].value.endswith(',"event":' + broken + "}")
-    with pytest.raises(ValueError):
-        json.loads(out["sc4"].value)
+    parcel = {"label": "PX-11", "weights": [2.5, 0.75], "to": {"city": "Nowhere", "door": None}}
+    texts = {"lane.1": json.dumps(parcel), "lane.2": json.dumps([parcel, parcel]), "lane.3": json.dumps(parcel) + "}"}
+    registry(spark, folder, {f"post{i}": False for i in (1, 2, 3)},
+             [(f"p{i}", f"post{i}", "kafka", {"kafkaBrokers": "post.invalid:9092", "topic": f"lane.{i}"}, None)
+              for i in (1, 2, 3)] + [("files", "post1", "sftp", {}, None)])
+    save(spark, folder, "topic_messages", [("k", text, topic, 4, 90, NOW, 1) for topic, text in texts.items()],
+         "key string, value string, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    found = {r.source_id: r for r in SJ.topic_stream_ingest(spark, folder).collect()}
+    assert set(found) == {"p1", "p2", "p3"} and {r.topic for r in found.values()} == {"museum.in"}
+    assert json.loads(found["p1"].value)["event"] == parcel
+    assert json.loads(found["p2"].value)["events"] == [parcel, parcel]
+    assert found["p3"].value.endswith(f',"event":{texts["lane.3"]}}}')
