@@ -31,7 +31,7 @@ STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 LEAST = 0.35  # similarities below this count as none
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 MARKS = ".,;:!?\"'()[]{}"
-REMEMBERED = 400_000  # words in each of two generations
+REMEMBERED = 150_000  # words in each of two generations
 
 
 def subsequences(word: str) -> dict[int, float]:
