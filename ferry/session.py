@@ -12,14 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every ferry job relies on: UTC wall clock for text timestamps,
-# adaptive execution for runtime re-planning and skew splitting, and JSON
-# objects with repeated keys accepted (RFC 8259 allows them).
+# adaptive execution for runtime re-planning and skew splitting, JSON objects
+# with repeated keys accepted (RFC 8259 allows them), and batches for Python
+# workers bounded in bytes, since texts may be long.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,6 +38,12 @@ def build_session(master: str | None = None, app_name: str = "ferry",
     return builder.getOrCreate()
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Limit the bytes of a batch that goes to a Python worker, in a session not built here."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
