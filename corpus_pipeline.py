@@ -16,11 +16,12 @@ from ferry.llm.simhash import drop_near_duplicates
 from ferry.llm.text import read_documents
 from ferry.llm.tokens import tokenizer_file
 from ferry.llm.toxicity import drop_toxic
-from ferry.session import fresh_dir
+from ferry.session import bound_python_batches, fresh_dir
 from ferry.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    bound_python_batches(spark)
     return drop_toxic(docs, read_table(spark, folder, "labels"))
 
 
@@ -29,6 +30,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    bound_python_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +39,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    bound_python_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

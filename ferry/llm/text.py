@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+@lru_cache(maxsize=1)
+def worker_memory(build: Callable, *arguments):
+    """``build(*arguments)``, shared by all tasks of a Python worker.
+
+    A worker keeps only the last such object, so what earlier jobs remembered
+    does not add to its memory.
+    """
+    return build(*arguments)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there, so
     that later steps neither repeat its work nor depend on single executors.

@@ -12,7 +12,6 @@ import os
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import pandas as pd
@@ -21,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.llm.text import read_documents
+from ferry.llm.text import read_documents, worker_memory
 
 # Characters of words that a worker remembers, and of texts it splits at a time.
-REMEMBERED, PORTION = 8_000_000, 2_000_000
+REMEMBERED, PORTION = 4_000_000, 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -106,12 +105,6 @@ class WordCache:
                 yield (known[w] if w in known else seen[w] for w in own) if known else map(seen.__getitem__, own)
 
 
-@lru_cache(maxsize=2)
-def worker_cache(definition: str, measure: Callable) -> WordCache:
-    """The cache that all tasks of a Python worker share."""
-    return WordCache(definition, measure)
-
-
 def frequent_words(docs: DataFrame, words: int = 50_000, per_partition: int = 20_000) -> list[str]:
     """About the ``words`` most frequent words of all texts, for use as a cache.
 
@@ -152,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, frequent: i
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         definition, lengths = shared.value
-        cache = worker_cache(definition, len)
+        cache = worker_memory(WordCache, definition, len)
         for texts in batches:
             yield pd.Series([sum(n) for n in cache.look_up(texts.tolist(), lengths)], dtype="int64")
 
@@ -178,7 +171,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
 
     @F.pandas_udf(PIECES)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache = worker_cache(shared.value, packed_ids)
+        cache = worker_memory(WordCache, shared.value, packed_ids)
         for texts in batches:
             rows = []
             for words in cache.look_up(texts.tolist()):

@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm.models import calibrate, labelled_sample, sigmoid
-from ferry.llm.text import read_documents
+from ferry.llm.text import read_documents, worker_memory
 from ferry.llm.tokens import portions
 from ferry.sources.tables import read_table
 
@@ -129,12 +128,6 @@ class LandmarkKernel:
                 yield np.maximum.reduce(close) if close else none
 
 
-@lru_cache(maxsize=2)
-def worker_kernel(landmarks: tuple[str, ...]) -> LandmarkKernel:
-    """The kernel that all tasks of a Python worker share."""
-    return LandmarkKernel(landmarks)
-
-
 def choose_landmarks(sample: DataFrame, landmarks: int) -> tuple[str, ...]:
     """The words whose texts are labelled 1 most clearly more often than texts are on the whole."""
     seen = sample.agg(F.avg("label").alias("rate"), F.sum("label").alias("ones")).first()
@@ -174,7 +167,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, landmarks
     @F.pandas_udf("binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([x.tobytes() for x in worker_kernel(marks).describe(texts.tolist())], dtype=object)
+            yield pd.Series([x.tobytes() for x in worker_memory(LandmarkKernel, marks).describe(texts.tolist())], dtype=object)
 
     rows = sample.select("label", describe("text").alias("features")).toArrow()
     truth = rows["label"].to_numpy().astype(float)
@@ -201,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: tuple[tuple[str, ...], np.ndarray, fl
         marks, weights, bias = shared.value
         for texts in batches:
             if marks:
-                found = [float(x @ weights) for x in worker_kernel(marks).describe(texts.tolist())]
+                found = [float(x @ weights) for x in worker_memory(LandmarkKernel, marks).describe(texts.tolist())]
             yield pd.Series(sigmoid(np.array(found if marks else np.zeros(len(texts))) + bias), dtype="float64")
 
     return docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
