@@ -15,8 +15,8 @@ are computed in three distributed steps instead:
    row per partition -- its size is bounded by the partition count, so it is
    broadcast.
 
-When only the first ``k`` rows are needed and ``k`` is small, a top-k sort
-(``TakeOrderedAndProject``) reads the input once and keeps ``k`` rows per task.
+When only the first ``k`` rows are needed, rows are first counted by the hour of
+their cursor, and only those up to the hour that holds row ``k`` are numbered.
 Page sizes and counts of an uncapped load follow from the row count alone and
 need no sort at all.
 """
@@ -29,8 +29,7 @@ from pyspark.sql import types as T
 
 from ferry.session import ensure_checkpoint_dir
 
-# Largest k for which the first k rows are taken with a top-k sort.
-TOP_K_ROWS = 20_000
+HOUR_MICROS = 3_600_000_000
 
 _ORDERABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType,
               T.TimestampType, T.TimestampNTZType)
@@ -87,13 +86,28 @@ def assign_positions(df: DataFrame, order: list[Column], partitions: int | None
         *cols, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).alias(position))
 
 
-def first_rows(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:
-    """The first ``k`` rows in ``order`` with their positions 1..k."""
-    if k <= TOP_K_ROWS:
-        top = df.orderBy(*order).limit(k)
-        # At most k rows, already on one partition after the top-k sort.
-        return top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return assign_positions(df, order).where(F.col(position) <= k)
+def up_to_hour_of(df: DataFrame, cursor_column: str, k: int) -> DataFrame:
+    """The rows of ``df`` up to the end of the hour that holds row ``k`` in cursor order.
+
+    One row per hour reaches the running sum, however many rows the hours hold.
+    Rows without a cursor value come last and stay only if row ``k`` is among them.
+    """
+    cursor = F.col(f"`{cursor_column}`")
+    micros = F.unix_micros(cursor)
+    hours = df.groupBy((micros - F.pmod(micros, F.lit(HOUR_MICROS))).alias("hour")).agg(F.count("*").alias("n"))
+    in_order = Window.orderBy(F.col("hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = hours.withColumn("rows", F.sum("n").over(in_order)).where(F.col("rows") >= k)
+    last = reached.agg(F.min("hour").alias("hour")).first().hour
+    return df if last is None else df.where(cursor < F.timestamp_micros(F.lit(last + HOUR_MICROS)))
+
+
+def first_rows(df: DataFrame, cursor_column: str, k: int, tie_breakers: list[str] | None = None,
+               position: str = "position") -> DataFrame:
+    """The first ``k`` rows in cursor order with their positions 1..k."""
+    if isinstance(df.schema[cursor_column].dataType, T.TimestampType):
+        df = up_to_hour_of(df, cursor_column, k)
+    return assign_positions(df, cursor_order(df, cursor_column, tie_breakers), position=position).where(
+        F.col(position) <= k)
 
 
 def page_of(position: Column, page_size: int) -> Column:
@@ -124,9 +138,8 @@ def page_counts(df: DataFrame, page_size: int) -> DataFrame:
 def ordered_page(df: DataFrame, cursor_column: str, page_size: int, index: int,
                  tie_breakers: list[str] | None = None) -> DataFrame:
     """Rows at positions index*B+1 .. (index+1)*B in cursor order (index from 0)."""
-    order = cursor_order(df, cursor_column, tie_breakers)
     lo, hi = index * page_size, (index + 1) * page_size
-    return first_rows(df, order, hi).where(F.col("position") > lo)
+    return first_rows(df, cursor_column, hi, tie_breakers).where(F.col("position") > lo)
 
 
 def event_cap(df: DataFrame, cursor_column: str, page_size: int, cap: int,
@@ -137,16 +150,14 @@ def event_cap(df: DataFrame, cursor_column: str, page_size: int, cap: int,
     prefix of the cursor order made of whole pages.
     """
     check_cap(cap)
-    order = cursor_order(df, cursor_column, tie_breakers)
     if cap == -1:
-        ranked = assign_positions(df, order)
+        ranked = assign_positions(df, cursor_order(df, cursor_column, tie_breakers))
     else:
-        ranked = first_rows(df, order, (cap // page_size + 1) * page_size)
+        ranked = first_rows(df, cursor_column, (cap // page_size + 1) * page_size, tie_breakers)
     return ranked.withColumn("page", page_of(F.col("position"), page_size)).drop("position")
 
 
-def cursor_high_water(df: DataFrame, cursor_column: str, page_size: int,
-                      tie_breakers: list[str] | None = None) -> DataFrame:
+def cursor_high_water(df: DataFrame, cursor_column: str, page_size: int) -> DataFrame:
     """Each page's greatest cursor value and the greatest up to that page.
 
     Pages follow the cursor order, so non-null cursor values never decrease
@@ -154,7 +165,8 @@ def cursor_high_water(df: DataFrame, cursor_column: str, page_size: int,
     on the trailing pages that hold only null cursor values, the greatest
     value of the whole extract.
     """
-    pages = page_assign(df, cursor_column, page_size, tie_breakers)
+    # Ties share one cursor value, so their order doesn't matter and only that column is numbered.
+    pages = page_assign(df.select(f"`{cursor_column}`"), cursor_column, page_size, [])
     per_page = pages.groupBy("page").agg(F.max(cursor_column).alias("high_water"))
     overall = df.agg(F.max(cursor_column)).first()[0]
     overall_col = F.lit(overall).cast(df.schema[cursor_column].dataType)

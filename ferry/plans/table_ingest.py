@@ -26,7 +26,7 @@ from ferry.operators import metrics as M
 from ferry.operators.cursor_counts import cursor_counts
 from ferry.operators.envelope import CONNECTOR_VERSION, EnvelopeError, check_batch_keys, table_message
 from ferry.operators.extract import incremental_extract
-from ferry.operators.paging import check_cap, cursor_order, first_rows, pages_published, pages_total
+from ferry.operators.paging import check_cap, first_rows, pages_published, pages_total
 from ferry.operators.registry import (DEFAULT_META_FIELD, active_table_source_ids, parse_datasets, parse_sources,
                                      table_source_specs_parsed)
 from ferry.sources.jdbc import ColumnNotFound, ReadError, TableSpec
@@ -196,7 +196,7 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
         if cap != -1:
             out.selected_rows = sel.count()
             keep = pages_published(out.selected_rows, size, cap) * size
-            published = first_rows(sel, cursor_order(sel, ts), keep).drop("position")
+            published = first_rows(sel, ts, keep).drop("position")
     except Exception as exc:  # whatever stops a read is this source's failure, not the run's
         return failed_read(out, exc)
     message_id = None

@@ -169,14 +169,16 @@ def test_event_cap_is_a_prefix_of_whole_pages(spark, cap):
     assert Counter(r.page for r in capped.collect()) == Counter(p for _, p in ranked[:keep])
 
 
-def test_positions_agree_between_top_k_and_range_paths(spark, monkeypatch):
+@pytest.mark.parametrize("beyond", [False, True])
+def test_first_rows_are_those_of_one_sort(spark, beyond):
     t = spark.read.parquet(f"{tables('odd')}/staff_records.parquet")
-    order = P.cursor_order(t, "time")
-    quick = sorted((tuple(r) for r in P.first_rows(t, order, 1500).collect()), key=lambda r: r[-1])
-    monkeypatch.setattr(P, "TOP_K_ROWS", 10)
-    ranged = sorted((tuple(r) for r in P.first_rows(t, order, 1500).collect()), key=lambda r: r[-1])
-    assert [r[-1] for r in quick] == list(range(1, 1501))
-    assert quick == ranged
+    # One more than the rows with a time reaches the nulls, which come last.
+    k = t.where("time is not null").count() + 1 if beyond else 150
+    first = P.first_rows(t, "time", k)
+    assert "TakeOrderedAndProject" not in first._jdf.queryExecution().toString()
+    rows = sorted((tuple(r) for r in first.collect()), key=lambda r: r[-1])
+    assert [r[-1] for r in rows] == list(range(1, k + 1))
+    assert [r[:-1] for r in rows] == [tuple(r) for r in t.orderBy(*P.cursor_order(t, "time")).limit(k).collect()]
 
 
 def test_resume_after_capped_run(spark):
