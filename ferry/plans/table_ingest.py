@@ -344,10 +344,14 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
     cursor, page size and envelope shape; a source that fails is reported and
     the others go on.  Returns the outcomes, the merged stats and the metric
     messages; metric messages are also written to ``metrics_sink`` if given.
+    Named sources that the registry doesn't have as table sources raise ``LookupError``.
     """
     check_cap(cap)
     view = registry_view(source_configs, datasets, stats)
     specs = view_specs(view, key, source_ids=source_ids)
+    unknown = set(source_ids or ()) - {spec.source_id for spec in specs}
+    if unknown:
+        raise LookupError(f"no table source {', '.join(sorted(unknown))}")
 
     def one(spec: TableSpec) -> SourceOutcome:
         return publish_source(spec, reader, sink, cap=cap, now=now, snapshot=snapshot,

@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 # Settings every ferry job relies on: UTC wall clock for text timestamps,
 # adaptive execution for runtime re-planning and skew splitting, JSON objects
-# with repeated keys accepted (RFC 8259 allows them), and batches for Python
-# workers bounded in bytes, since texts may be long.
+# with repeated keys accepted (RFC 8259 allows them), batches for Python
+# workers bounded in bytes, since texts may be long, and checkpoints deleted
+# once no DataFrame uses them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

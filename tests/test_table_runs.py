@@ -181,6 +181,11 @@ def test_first_rows_are_those_of_one_sort(spark, beyond):
     assert [r[:-1] for r in rows] == [tuple(r) for r in t.orderBy(*P.cursor_order(t, "time")).limit(k).collect()]
 
 
+def test_loading_an_unknown_source_raises(spark):
+    with pytest.raises(LookupError, match="no-such-source"):
+        TJ.table_ingest(spark, tables("sf0.001"), source_id="no-such-source")
+
+
 def test_resume_after_capped_run(spark):
     folder = tables("sf0.01")
     out = TJ.table_ingest_resume(spark, folder)
