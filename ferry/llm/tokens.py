@@ -80,7 +80,7 @@ class WordCache:
     def _encode(self, words: list[str]) -> None:
         for start in range(0, len(words), 10_000):
             some = words[start:start + 10_000]
-            self.seen.update(zip(some, map(self.measure, self.tokenizer.encode_batch(some, add_special_tokens=False))))
+            self.seen.update(zip(some, map(self.measure, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
 
     def _learn(self, words: set[str]) -> None:
         if self.length > REMEMBERED:
