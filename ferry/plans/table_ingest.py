@@ -13,8 +13,9 @@ no shuffle.  Sources are independent and load concurrently.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from ferry.operators.paging import check_cap, first_rows, pages_published, pages
 from ferry.operators.registry import (DEFAULT_META_FIELD, active_table_source_ids, parse_datasets, parse_sources,
                                      table_source_specs_parsed)
 from ferry.sources.jdbc import ColumnNotFound, ReadError, TableSpec
+from ferry.sources.tables import local_frame
+from ferry.streaming.runner import read_sink
 
 
 @dataclass
@@ -88,14 +91,20 @@ class RegistryView:
 
 def local_copy(df: DataFrame) -> DataFrame:
     """A small frame evaluated once and held as local rows (registry only)."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
 
-def registry_view(source_configs: DataFrame, datasets: DataFrame, stats: DataFrame | None = None) -> RegistryView:
-    """Parse the registry once; ``stats`` (committed stats) replace stored ones."""
+def registry_view(source_configs: DataFrame, datasets: DataFrame, stats: DataFrame | None = None,
+                  earlier: DataFrame | None = None) -> RegistryView:
+    """Parse the registry once; ``stats`` (committed stats) replace stored ones.
+
+    Loads that the registry doesn't know of yet, ``earlier``, are added to them.
+    """
     sources = parse_sources(source_configs)
     if stats is not None:
         sources = stats_override(sources, stats)
+    if earlier is not None:
+        sources = stats_override(sources, commit_stats(sources, earlier))
     return RegistryView(local_copy(sources), local_copy(parse_datasets(datasets)))
 
 
@@ -253,8 +262,8 @@ def plan_loads(spark: SparkSession, specs: list[TableSpec], reader, *, cap: int
         cur = cursor_micros if cursor_micros is not None else (None if snapshot else spec.last_fetch_timestamp)
         requests.append((spec.source_id, reader.identity(spec), spec.timestamp_column, cur))
     counts = cursor_counts(spark, requests, reader.read_identity)
-    meta = spark.createDataFrame([(s.source_id, s.dataset_id, int(s.batch_size)) for s in loadable],
-                                 "source_id string, dataset_id string, batch_size int")
+    meta = local_frame(spark, [(s.source_id, s.dataset_id, int(s.batch_size)) for s in loadable],
+                       T.StructType.fromDDL("source_id string, dataset_id string, batch_size int"))
     n, b = F.col("from_cursor"), F.col("batch_size")
     total = F.ceil(n / b).cast("bigint")
     published = total if cap == -1 else F.least(total, F.floor(F.lit(cap) / b) + 1).cast("bigint")
@@ -265,8 +274,19 @@ def plan_loads(spark: SparkSession, specs: list[TableSpec], reader, *, cap: int
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[SourceOutcome]) -> DataFrame:
-    rows = [tuple(asdict(o)[f.name] for f in OUTCOME_SCHEMA.fields) for o in outcomes]
-    return spark.createDataFrame(rows, OUTCOME_SCHEMA)
+    return local_frame(spark, [astuple(o) for o in outcomes], OUTCOME_SCHEMA)
+
+
+def save_progress(spark: SparkSession, folder: str, outcome: SourceOutcome) -> None:
+    """Add a source's load to the progress in ``folder``, as a part of its own since sources load at once."""
+    outcomes_frame(spark, [outcome]).coalesce(1).write.parquet(f"{folder}/load={uuid.uuid4().hex}")
+
+
+def saved_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """All loads in ``folder`` added up, one row per source."""
+    return read_sink(spark, folder, OUTCOME_SCHEMA).groupBy("source_id").agg(
+        F.sum("published_rows").alias("published_rows"), F.max("high_water_micros").alias("high_water_micros"),
+        F.sum("failed_attempts").alias("failed_attempts"))
 
 
 def commit_stats(sources: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -337,7 +357,7 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
                         source_ids: list[str] | None = None, stats: DataFrame | None = None,
                         snapshot: bool = False, metrics_sink=None, env: str = "local",
                         parallelism: int = 8, extra_columns: dict | None = None,
-                        stable_ids: bool = False) -> RunReport:
+                        stable_ids: bool = False, progress: str | None = None) -> RunReport:
     """One run of the table connector over the registry.
 
     Loads every active table source (or the named ones), each by its own
@@ -345,17 +365,26 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
     the others go on.  Returns the outcomes, the merged stats and the metric
     messages; metric messages are also written to ``metrics_sink`` if given.
     Named sources that the registry doesn't have as table sources raise ``LookupError``.
+
+    With a shared folder ``progress``, every source's progress is saved there as
+    soon as its messages are written, and the next run goes on from it, also
+    after a crash between two sources.  The registry must then stay as it was:
+    stats written back to it as well would count twice.
     """
     check_cap(cap)
-    view = registry_view(source_configs, datasets, stats)
+    spark = source_configs.sparkSession
+    view = registry_view(source_configs, datasets, stats, saved_progress(spark, progress) if progress else None)
     specs = view_specs(view, key, source_ids=source_ids)
     unknown = set(source_ids or ()) - {spec.source_id for spec in specs}
     if unknown:
         raise LookupError(f"no table source {', '.join(sorted(unknown))}")
 
     def one(spec: TableSpec) -> SourceOutcome:
-        return publish_source(spec, reader, sink, cap=cap, now=now, snapshot=snapshot,
-                              extra_columns=extra_columns, stable_ids=stable_ids)
+        outcome = publish_source(spec, reader, sink, cap=cap, now=now, snapshot=snapshot,
+                                 extra_columns=extra_columns, stable_ids=stable_ids)
+        if progress:
+            save_progress(spark, progress, outcome)
+        return outcome
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, specs))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,19 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    cores (one small file, one row group) so per-row work uses every core.
-
-    Large inputs already arrive in many splits and are returned unchanged, so
-    this adds no shuffle at scale.  Filters applied afterwards are still
-    pushed below the repartition into the scan.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+def local_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows that are already on the driver; reading them starts no Python workers."""
+    types = to_arrow_schema(schema)
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, types)], schema=types), schema)
 
 
 def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:

@@ -66,22 +66,31 @@ def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_log(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet topic-message files, read as a stream; files added
-    later are picked up by later micro-batches."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+                     files_per_batch: int = 1000) -> DataFrame:
+    """A folder of Parquet topic-message files, read as a stream.
+
+    A backlog is worked off in micro-batches of ``files_per_batch`` files; files
+    added later are picked up by later ones.
+    """
+    return (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", glob)
+            .option("maxFilesPerTrigger", str(files_per_batch)).parquet(folder))
+
+
+def kafka_source_options(brokers: str, topics: list[str], group_id: str | None = None,
+                         messages_per_batch: int = 50_000_000) -> dict[str, str]:
+    """Options of a Kafka stream that starts at the oldest message its topics still hold."""
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(topics), "startingOffsets": "earliest",
+               "maxOffsetsPerTrigger": str(messages_per_batch)}
+    return options | ({"kafka.group.id": group_id} if group_id else {})
 
 
 def stream_kafka_topics(spark: SparkSession, brokers: str, topics: list[str], group_id: str | None = None,
                         options: dict[str, str] | None = None) -> DataFrame:
-    """Kafka topics as a stream of text messages (needs Spark's Kafka connector)."""
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-              .option("subscribe", ",".join(topics)))
-    if group_id:
-        reader = reader.option("kafka.group.id", group_id)
-    raw = reader.options(**(options or {})).load()
+    """Kafka topics as a stream of text messages (needs Spark's Kafka connector).
+
+    ``options`` are added to those of ``kafka_source_options`` or replace them.
+    """
+    settings = kafka_source_options(brokers, topics, group_id) | (options or {})
+    raw = spark.readStream.format("kafka").options(**settings).load()
     return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
                       "topic", "partition", "offset", "timestamp", "timestampType")

@@ -17,10 +17,10 @@ from ferry.operators import topics as TP
 from ferry.operators.registry import stream_source_select
 from ferry.plans.inputs import registry
 from ferry.session import fresh_dir
-from ferry.sources.tables import read_table, spread_small, stream_location
+from ferry.sources.tables import read_table, stream_location
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import routing as RT
-from ferry.streaming.runner import read_sink, rows_if_any, run_append, run_complete
+from ferry.streaming.runner import read_sink, rows_if_any, run_append, run_complete, run_distinct
 from ferry.streaming.topic_connector import ROUTED_SCHEMA, open_source_streams, open_topic_stream, start_topic_ingest
 
 LOG_TABLE = "topic_messages"
@@ -28,7 +28,7 @@ UTC = dt.timezone.utc
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small(read_table(spark, folder, LOG_TABLE))
+    return read_table(spark, folder, LOG_TABLE)
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +131,12 @@ def stream_passthrough(spark: SparkSession, folder: str, env: str = "local") ->
     return read_sink(spark, f"{out}/sink", "topic string, value string").select("topic", "value")
 
 
-def replay_dedup(spark: SparkSession, folder: str, horizon: str = "1 hour") -> DataFrame:
-    """One copy of each message identity."""
+def replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of each message identity, however late it is delivered again."""
     out = fresh_dir(spark, "dedup")
-    run_append(RT.drop_replays(_stream(spark, folder), horizon), f"{out}/sink", f"{out}/checkpoint")
+    run_distinct(_stream(spark, folder), ["topic", "partition", "offset"], f"{out}/sink", f"{out}/checkpoint")
     return read_sink(spark, f"{out}/sink", "key string, value string, topic string, partition int, "
-                                           "offset bigint, timestamp timestamp, timestampType int")
+                                           "offset bigint, timestamp timestamp, timestampType int").drop("batch")
 
 
 def stream_dataset_counts(spark: SparkSession, folder: str) -> DataFrame:

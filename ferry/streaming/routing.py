@@ -78,17 +78,3 @@ def passthrough(messages: DataFrame, env: str = "local") -> DataFrame:
     """Messages of '<env>.kafka.connector.in' bound for '<env>.kafka.connector.out', unchanged."""
     return messages.where(F.col("topic") == f"{env}.kafka.connector.in").select(
         F.lit(f"{env}.kafka.connector.out").alias("topic"), "value")
-
-
-def drop_replays(messages: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Keep one copy of each (topic, partition, offset).
-
-    State is bounded by a watermark on arrival time: an identity is
-    remembered for ``horizon`` after it was first read, so redeliveries within
-    that horizon are dropped, and no message is ever discarded as late
-    because arrival time never goes backwards.
-    """
-    return (messages.withColumn("_arrived", F.current_timestamp())
-            .withWatermark("_arrived", horizon)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-            .drop("_arrived"))

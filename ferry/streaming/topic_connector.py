@@ -15,10 +15,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ferry.operators.topics import payload_bytes
 from ferry.sources.topics import stream_kafka_topics, stream_topic_log
-from ferry.streaming.routing import route_messages
-from ferry.streaming.runner import read_sink, run_append
+from ferry.streaming.routing import route_messages, split_oversize
+from ferry.streaming.runner import read_sink, run_append, run_to_kafka
 
 ROUTED_SCHEMA = "source_id string, topic string, value string"
 
@@ -37,7 +39,7 @@ def open_topic_stream(spark: SparkSession, log_folder: str | None = None, glob:
 
 
 def open_source_streams(spark: SparkSession, routes: DataFrame, log_folder: str | None = None,
-                        glob: str = "*.parquet") -> DataFrame:
+                        glob: str = "*.parquet", group_id: str = "kafka-connector-consumer") -> DataFrame:
     """The messages of every routed topic as one stream.
 
     Offline, one stream over the Parquet message log.  With Kafka, one stream
@@ -50,17 +52,31 @@ def open_source_streams(spark: SparkSession, routes: DataFrame, log_folder: str
     clusters: dict[str, set[str]] = {}
     for r in routes.select("brokers", "source_topic").distinct().collect():
         clusters.setdefault(r.brokers, set()).add(r.source_topic)
-    streams = [stream_kafka_topics(spark, brokers, sorted(topics)) for brokers, topics in sorted(clusters.items())]
+    streams = [stream_kafka_topics(spark, brokers, sorted(topics), group_id=group_id) for brokers, topics in sorted(clusters.items())]
     if not streams:
         raise ValueError("no topic sources to read")
     return reduce(DataFrame.unionByName, streams)
 
 
-def start_topic_ingest(stream: DataFrame, routes: DataFrame, sink_path: str, checkpoint: str,
-                       name: str | None = None, wait: bool = True):
-    """Route and wrap every message of ``stream`` into the entry topics."""
-    return run_append(route_messages(stream, routes), sink_path, checkpoint, name=name,
-                      partition_by=["topic"], wait=wait)
+def start_topic_ingest(stream: DataFrame, routes: DataFrame, sink_path: str | None, checkpoint: str,
+                       name: str | None = None, wait: bool = True, *, brokers: str | None = None,
+                       every: str | None = None, max_bytes: int | None = None, env: str = "local") -> StreamingQuery:
+    """Route and wrap every message of ``stream`` into the entry topics.
+
+    They are written to the Kafka ``brokers`` if given, else to Parquet files in
+    ``sink_path``.  The connector stops when the source is drained, or with
+    ``every`` keeps running and looks for messages that often.  With
+    ``max_bytes``, larger payloads go to the topic '<env>.failed' instead.
+    """
+    if max_bytes is None:
+        routed = route_messages(stream, routes)
+    else:
+        sized = stream.withColumn("_bytes", payload_bytes(F.col("value")))
+        routed = split_oversize(route_messages(sized, routes, keep=("_bytes",)), max_bytes=max_bytes,
+                                env=env).drop("_bytes")
+    if brokers:
+        return run_to_kafka(routed, brokers, checkpoint, name=name, wait=wait, every=every)
+    return run_append(routed, sink_path, checkpoint, name=name, partition_by=["topic"], wait=wait, every=every)
 
 
 def _folder_name(source_id: str) -> str:

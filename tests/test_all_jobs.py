@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from ferry.functions.crypto import decrypt_text
 from ferry.plans import registry_jobs, report_jobs, table_jobs
 from ferry.streaming import jobs as stream_jobs
-from ferry.streaming.routing import drop_replays
-from ferry.streaming.topic_connector import open_topic_stream
 from tests.conftest import tables
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -38,13 +36,6 @@ def test_job_runs_without_python_udfs(spark, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_replay_state_is_bounded_by_a_watermark(spark):
-    folder = tables("sf0.001")
-    stream = open_topic_stream(spark, folder, glob="topic_messages.parquet")
-    plan = drop_replays(stream, "10 minutes")._jdf.queryExecution().analyzed().toString()
-    assert "EventTimeWatermark" in plan and "DeduplicateWithinWatermark" in plan
-
-
 def test_gcm_mode_round_trip(spark):
     key = "gcm-key-made-up-for-this-test-01"
     df = spark.createDataFrame([("secret text",)], "p string")

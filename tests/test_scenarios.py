@@ -8,13 +8,16 @@ import json
 import os
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferry.plans import table_ingest as TI
 from ferry.plans.inputs import table_reader
 from ferry.session import fresh_dir
-from ferry.sources.topics import ParquetTopicSink
+from ferry.sources.topics import TOPIC_SCHEMA, ParquetTopicSink, kafka_source_options
 from ferry.streaming import jobs as SJ
+from ferry.streaming.runner import run_distinct
+from ferry.streaming.topic_connector import open_topic_stream, start_topic_ingest
 
 KEY = "made-up-key-of-thirty-two-bytes!"
 NOW = dt.datetime(2025, 3, 9, tzinfo=dt.timezone.utc)
@@ -110,6 +113,69 @@ def test_failure_during_the_scan_is_a_read_failure(spark, tmp_path):
     assert outcome.failed_attempts == 1 and outcome.job_error is None and "second line" in outcome.error_message
 
 
+def test_next_run_goes_on_from_saved_progress_after_a_crash(spark, tmp_path):
+    folder, progress = str(tmp_path), str(tmp_path / "progress")
+    registry(spark, folder, {"first": False, "second": False},
+             [table_source(spark, "a", "first", 3), table_source(spark, "b", "second", 3)])
+    save(spark, folder, "gate_visits", VISITS, "visit bigint, guest string, gate string, seen_at timestamp")
+    tables = [spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("source_configs", "datasets")]
+    reader = table_reader(spark, folder, ["gate_visits"])
+
+    class StopsAfterOne(ParquetTopicSink):
+        writes = 0
+
+        def write(self, messages):
+            if self.writes:
+                raise KeyboardInterrupt
+            self.writes += 1
+            super().write(messages)
+
+    with pytest.raises(KeyboardInterrupt):
+        TI.run_table_connector(spark, *tables, reader, StopsAfterOne(fresh_dir(spark, "museum")), key=KEY, now=NOW,
+                               parallelism=1, progress=progress)
+    published = []
+    for _ in range(2):
+        report = TI.run_table_connector(spark, *tables, reader, ParquetTopicSink(fresh_dir(spark, "museum")), key=KEY,
+                                        now=NOW, progress=progress)
+        published.append(sorted(o.published_rows for o in report.details))
+    # A load starts at the last time seen, so the newest row comes again.
+    assert published == [[1, 7], [1, 1]]
+    assert {s.records for s in report.stats.collect()} == {8, 9}
+
+
+def test_copy_delivered_days_later_is_dropped(spark, tmp_path):
+    columns = ["topic", "partition", "offset"]
+    where, out = str(tmp_path / "log"), str(tmp_path / "out")
+
+    def deliver(*offsets):
+        rows = [(None, f"parcel {n}", "lane.1", 0, n, NOW, 0) for n in offsets]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(where)
+        run_distinct(open_topic_stream(spark, where), columns, f"{out}/sink", f"{out}/checkpoint")
+        return sorted(r.offset for r in spark.read.parquet(f"{out}/sink").collect())
+
+    assert deliver(1, 2, 2, 5) == [1, 2, 5]
+    assert deliver(2, 3, 3, 5) == [1, 2, 3, 5]
+    assert deliver(1, 9) == [1, 2, 3, 5, 9]
+
+
+def test_large_payloads_go_to_the_failed_topic(spark, tmp_path):
+    where, out = str(tmp_path / "log"), str(tmp_path / "out")
+    spark.createDataFrame([(None, text, "lane.1", 0, n, NOW, 0) for n, text in enumerate(["{}", '"' + "x" * 40 + '"'])],
+                          TOPIC_SCHEMA).write.parquet(where)
+    routes = spark.createDataFrame([("lane.1", "p1", "post", "museum.in", "post.invalid:9092", '{"dataset":"post"')],
+                                   "source_topic string, source_id string, dataset_id string, entry_topic string, "
+                                   "brokers string, head string")
+    start_topic_ingest(open_topic_stream(spark, where), routes, f"{out}/sink", f"{out}/checkpoint", max_bytes=40)
+    found = {r.topic: r.value for r in spark.read.parquet(f"{out}/sink").collect()}
+    assert set(found) == {"museum.in", "local.failed"} and "xxx" in found["local.failed"]
+
+
+def test_kafka_streams_start_at_the_oldest_message():
+    options = kafka_source_options("post.invalid:9092", ["lane.1", "lane.2"], "sorters")
+    assert options["startingOffsets"] == "earliest" and options["subscribe"] == "lane.1,lane.2"
+    assert options["kafka.group.id"] == "sorters" and int(options["maxOffsetsPerTrigger"]) > 0
+
+
 def test_numeric_topic_names_stay_text(spark):
     sink = ParquetTopicSink(fresh_dir(spark, "numbers"))
     sink.write(spark.createDataFrame([("007", "{}"), ("12", "[]")], "topic string, value string"))
