@@ -64,7 +64,7 @@ def single_value(col: Column) -> Column:
 
 
 # Strict syntax, and no limit on the size of numbers, texts or nesting.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "2147483647",
+ANY_SIZE = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "2147483647",
            "maxNumLen": "2147483647", "maxStringLen": "2147483647", "mode": "PERMISSIVE"}
 
 
@@ -77,7 +77,7 @@ def is_one_json_value(col: Column) -> Column:
     """
     def closed(before: str, after: str) -> Column:
         text = F.concat(F.lit('{"p":' + before), col, F.lit(after + ',"END":1}'))
-        return F.coalesce(F.from_json(text, "END int", _STRICT)["END"] == 1, F.lit(False))
+        return F.coalesce(F.from_json(text, "END int", ANY_SIZE)["END"] == 1, F.lit(False))
 
     return closed("", "") & closed("[", "]")
 

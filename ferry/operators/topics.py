@@ -10,11 +10,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.functions.json import ARRAY, NOT_A_JSON, OBJECT, payload_label, single_value, typed_field
+from ferry.functions.json import (ANY_SIZE, ARRAY, NOT_A_JSON, OBJECT, is_one_json_value, payload_label, single_value,
+                                  typed_field)
 from ferry.functions.timefmt import epoch_millis
 from ferry.operators.envelope import payload_wrap
 
 MAX_EVENT_BYTES = 1_048_576
+BOOKING_FIELDS = ("id", "vehicleCode", "date", "dealer", "metrics")
 
 
 def payload_bytes(value: Column) -> Column:
@@ -37,17 +39,24 @@ def json_to_rows(messages: DataFrame) -> DataFrame:
     An object payload gives one row with a null element index; an array gives
     one row per element that is an object.  Fields that are absent, null or of
     another JSON type are null.
+
+    Payloads too deep or long for a VARIANT are read field by field, skipping
+    all others; such an array gives rows only if all its elements are objects.
     """
-    staged = messages.select("topic", "partition", "offset", single_value(F.col("value")).alias("_v"),
+    staged = messages.select("topic", "partition", "offset", "value", single_value(F.col("value")).alias("_v"),
                              F.substring(F.regexp_replace(F.col("value"), r"^[ \t\n\r]+", ""), 1, 1).alias("_first"))
     v, first = F.col("_v"), F.col("_first")
     as_array = F.try_variant_get(v, "$", "array<variant>")
+    records = F.from_json("value", f"array<struct<{', '.join(f'{name} variant' for name in BOOKING_FIELDS)}>>", ANY_SIZE)
+    by_field = F.transform(records, lambda x, i: F.struct(F.when(first == "[", i).alias("i"),
+                                                          F.to_variant_object(x).alias("e")))
     # Payloads that are not one JSON value give a null item list, which
     # explodes to nothing.  (A filter here would be pushed below any
     # repartition of the input and parse every payload twice.)
     items = (F.when(v.isNotNull() & (first == "{"), F.array(F.struct(F.lit(None).cast("int").alias("i"), v.alias("e"))))
               .when(v.isNotNull() & (first == "["),
-                    F.transform(as_array, lambda x, i: F.struct(i.alias("i"), x.alias("e")))))
+                    F.transform(as_array, lambda x, i: F.struct(i.alias("i"), x.alias("e"))))
+              .when(v.isNull() & first.isin("{", "[") & is_one_json_value(F.col("value")), by_field))
     exploded = staged.select("topic", "partition", "offset", F.explode(items).alias("item"))
     e = F.col("item.e")
     objects = exploded.where(F.schema_of_variant(e).startswith("OBJECT"))

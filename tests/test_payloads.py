@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions.json import payload_label
 from ferry.plans import registry_jobs as RJ
+from ferry.operators.topics import json_to_rows
 from ferry.streaming import jobs as SJ
 from tests.conftest import tables
 
@@ -97,6 +98,17 @@ def test_json_to_rows_matches_python_parse(spark, scale):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("extra", ["[" * 1100 + "]" * 1100, "9" * 1200, '"' + "y" * 21_000_000 + '"'],
+                         ids=["deep", "long number", "long text"])
+def test_json_to_rows_reads_payloads_of_any_size(spark, extra):
+    one = '{"id":"a","extra":%s,"dealer":{"email":"e"},"metrics":{"bookingsTaken":4}}' % extra
+    rows = [("t", 0, 1, one), ("t", 0, 2, f' [{one},{{"id":5,"date":"d"}}]'), ("t", 0, 3, one + "}")]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    found = json_to_rows(log).select("offset", "element", "id", "date", "email", "bookings_taken").collect()
+    assert sorted(map(tuple, found), key=repr) == [
+        (1, None, "a", None, "e", 4), (2, 0, "a", None, "e", 4), (2, 1, None, "d", None, None)]
+
+
 def test_payload_wrap_splices_payload_unchanged(spark):
     folder = tables("odd")
     rows = SJ.payload_wrap(spark, folder).collect()
