@@ -76,7 +76,7 @@ def mix_thresholds(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
 
     The last bucket is taken if that brings the source nearer its target.
     """
-    ratio = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))  # a source without words
     found = (source_targets(sized, weights, share, most).withColumn("whole", F.floor(ratio))
              .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
              .withColumn("prefix", F.lit(0).cast("long")))

@@ -105,6 +105,15 @@ def test_mixed_rows_follow_the_decisions(documents):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in copies.items() if n})
 
 
+def test_source_without_words_leaves_the_others_mixed(documents):
+    docs = documents([("one two three", "full")] * 6 + [(None, "hollow"), ("", "hollow"), (" \n", "hollow")])
+    rows = {r.doc_id: r for r in mixing.mix_decisions(docs).collect()}
+    assert len(rows) == 9 and {rows[i].copies for i in (7, 8, 9)} == {0}
+    assert rows[1].target == 27 and rows[7].source_size == rows[7].target == 0
+    copies = Counter({i: r.copies for i, r in rows.items() if r.copies})
+    assert sum(copies.values()) == 9 and Counter(r.doc_id for r in mixing.mix_sources(docs).collect()) == copies
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).where("false")
     for operator in (exact_dedup.duplicate_decisions, exact_dedup.drop_duplicates, line_dedup.drop_repeated_lines,
