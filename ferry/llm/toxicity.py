@@ -1,17 +1,19 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
 Two words are alike as far as they share three-character subsequences, each
-counting less the more characters it skips, so "idxiot" or "i-d-i-o-t" stays close
-to "idiot".  A text is described by how close its words come to each of a set of
-landmark words (Nystroem's approximation of the kernel); a linear machine on that
-description is trained on labelled texts.
+counting less the more characters it skips, so "idxiot" stays close to "idiot".
+Runs like "i-d-i-o-t" or "ixdxixoxt" are also compared without what stands between
+their letters, and stretches of longer runs with the landmarks of about their length.
+A text is described by how close its words come to each of a set of landmark words
+(Nystroem's approximation of the kernel); a linear machine on that description is
+trained on labelled texts.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,8 +30,12 @@ DECAY = 0.6  # for each skipped character
 # Places of the second and third character after the first; at most two are skipped.
 STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 LEAST = 0.35  # similarities below this count as none
+LEAST_WITHIN = 0.5  # the same for a stretch of a run: a long run has many, and some are a little alike by chance
+SPARE = 2  # characters by which a stretch may be longer than a landmark
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 MARKS = ".,;:!?\"'()[]{}"
+# At least three characters with the same one or two between them.
+FILLED = re.compile(r"\S(\S\S??)\S(?:\1\S)+")
 REMEMBERED = 150_000  # words in each of two generations
 
 
@@ -48,6 +54,25 @@ def norm(word: str) -> float:
     return sum(w * w for w in subsequences(word).values()) ** 0.5
 
 
+def greatest(found: Iterable[np.ndarray | None]) -> np.ndarray | None:
+    close = [x for x in found if x is not None]
+    return np.maximum.reduce(close) if close else None
+
+
+def spellings(run: str) -> set[str]:
+    """A run of characters as it stands, with its letters only, and both without a filler that keeps coming back."""
+    plain = {run} if run.isalpha() else {run, "".join(filter(str.isalpha, run))}
+    return plain | {FILLED.sub(lambda m: m[0][::len(m[1]) + 1], form) for form in plain}
+
+
+def words_and_runs(text: str) -> set[str]:
+    """The words of a text, and its runs without blanks that have a dot or comma inside."""
+    text = text.lower()
+    words = SPACED.sub(lambda m: m[0].replace(" ", ""), text.replace(".", " ").replace(",", " ")).split()
+    marked = (run.strip(MARKS) for run in text.split() if "." in run or "," in run)
+    return {*words, *(run for run in marked if "." in run or "," in run)}
+
+
 class LandmarkKernel:
     """Similarity of words to fixed landmark words, remembered for words seen before."""
 
@@ -60,6 +85,10 @@ class LandmarkKernel:
             for key, weight in weights.items():
                 self.weights[place[key], column] = weight / norm(word)
         self.most = self.weights.max(axis=1, initial=0)
+        # For each width of a stretch: the landmarks it is compared with, and their greatest weights.
+        sizes = np.array([len(word) for word in landmarks], dtype=int)
+        self.widths = {int(width): (own := (sizes <= width) & (width <= sizes + SPARE), self.weights[:, own].max(axis=1))
+                       for width in np.unique(sizes[:, None] + np.arange(SPARE + 1))}
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self._slots(self.keys)] = True
         self.seen: dict[str, np.ndarray | None] = {}
@@ -69,8 +98,40 @@ class LandmarkKernel:
     def _slots(keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
-    def similarities(self, words: list[str]) -> list[np.ndarray | None]:
-        """The similarity to each landmark, or None for words close to none."""
+    def closest(self, runs: list[str]) -> list[np.ndarray | None]:
+        """The greatest similarity of any spelling or stretch of each run to each landmark, or None."""
+        forms = [spellings(run) for run in runs]
+        names = list(set().union(*forms))
+        found = dict(zip(names, self.similarities(names, within=True)))
+        return [greatest(map(found.__getitem__, own)) for own in forms]
+
+    def _stretches(self, words: list[str], lengths: np.ndarray, owner: np.ndarray, codes: np.ndarray, at: np.ndarray,
+                   weight: np.ndarray, row: np.ndarray) -> dict[int, np.ndarray]:
+        """By word number, the similarity of the closest stretches within it."""
+        n, starts, places = len(owner), np.cumsum(lengths) - lengths, defaultdict(set)
+        for width, (_, most) in self.widths.items():
+            total = np.concatenate([[0], np.cumsum(np.bincount(at, weight * most[row], minlength=n))])
+            size = sum(max(0, width - b) * DECAY ** (2 * b - 4) for _, b in STEPS)
+            starting = total[width - 2:n - 1] - total[:max(0, n + 1 - width)]  # those that start early enough to fit
+            first = np.flatnonzero(starting >= LEAST_WITHIN * size ** 0.5 - 1e-6)
+            last = first + width - 1
+            for i in first[(owner[first] == owner[last]) & (codes[last] != 0)]:
+                word = int(owner[i])
+                start = int(i - starts[word])
+                places[words[word][start:start + width]].add(word)
+        names, result = list(places), {}
+        for start in range(0, len(names), 20_000):
+            some = names[start:start + 20_000]
+            for name, close in zip(some, self.similarities(some)):
+                if close is not None:
+                    close = np.where(self.widths[len(name)][0] & (close >= LEAST_WITHIN), close, 0).astype(np.float32)
+                    if close.any():
+                        for word in places[name]:
+                            result[word] = np.maximum(result[word], close) if word in result else close
+        return result
+
+    def similarities(self, words: list[str], within: bool = False) -> list[np.ndarray | None]:
+        """The similarity to each landmark, or None for words close to none; of stretches ``within`` them too if asked."""
         lengths = np.array([len(word) for word in words]) + 4
         # Four zeros after each word keep subsequences within it.
         codes = np.frombuffer("\0\0\0\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -86,8 +147,10 @@ class LandmarkKernel:
             at = np.flatnonzero(whole & self.maybe[self._slots(keys)])
             row = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
             same = self.keys[row] == keys[at]
-            found.append((owner[at[same]], row[same], np.full(int(same.sum()), weight)))
-        who, row, weight = map(np.concatenate, zip(*found))
+            found.append((at[same], row[same], np.full(int(same.sum()), weight)))
+        at, row, weight = map(np.concatenate, zip(*found))
+        stretches = self._stretches(words, lengths, owner, codes, at, weight, row) if within else {}
+        who = owner[at]
         # The squared weights above leave out repeated subsequences, so this bound is never too low.
         bound = np.bincount(who, weight * self.most[row], minlength=len(words)) / np.sqrt(np.maximum(size, 1e-9))
         near = bound[who] >= LEAST
@@ -106,14 +169,15 @@ class LandmarkKernel:
                 exact = close[i] / np.float32(norm(words[word]))
                 if exact.max() >= LEAST:
                     result[word] = np.where(exact >= LEAST, exact, 0).astype(np.float32)
+        for word, close in stretches.items():
+            result[word] = greatest([result[word], close])
         return result
 
     def describe(self, texts: list[str]) -> Iterator[np.ndarray]:
         """For each text the greatest similarity of any of its words to each landmark."""
         none = np.zeros(self.weights.shape[1], dtype=np.float32)
         for part in portions(texts):
-            words = [set(SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower().replace(".", " ").replace(",", " "))
-                         .split()) for text in part]
+            words = [words_and_runs(text) for text in part]
             if len(self.seen) > REMEMBERED:
                 self.seen, self.older = {}, self.seen
             new = set().union(*words) - self.seen.keys()
@@ -122,10 +186,10 @@ class LandmarkKernel:
             new = list(new - again)
             for start in range(0, len(new), 20_000):
                 some = new[start:start + 20_000]
-                self.seen.update(zip(some, self.similarities([word.strip(MARKS) for word in some])))
+                self.seen.update(zip(some, self.closest([word.strip(MARKS) for word in some])))
             for own in words:
-                close = [x for x in map(self.seen.__getitem__, own) if x is not None]
-                yield np.maximum.reduce(close) if close else none
+                close = greatest(map(self.seen.__getitem__, own))
+                yield none if close is None else close
 
 
 def choose_landmarks(sample: DataFrame, landmarks: int) -> tuple[str, ...]:
