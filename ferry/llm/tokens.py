@@ -90,8 +90,9 @@ class WordCache:
         again = new & self.older.keys()
         self.seen.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
-        # "word," has the tokens of "word" and of ",".
-        marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()} if self.by_mark else set()
+        # "word," has the tokens of "word" and of ",".  Letters beyond ASCII may be normalised
+        # to end in a combining mark, which joins the punctuation.
+        marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and w[-2].isascii()} if self.by_mark else set()
         self._encode(list((new - marked | {w[:-1] for w in marked} | {".", ","}) - self.seen.keys()))
         self.seen.update((w, self.seen[w[:-1]] + self.seen[w[-1]]) for w in marked)
 

@@ -15,7 +15,8 @@ from tests.conftest import tables
 
 # Made-up texts with special strings, odd white space, long words and several scripts.
 ODD_TEXTS = [None, "", " ", "a  b\n\n c\t d e\x1cf", "It's <|endoftext|> x<|startoftext|>y, isn't it?", "ΑΣ Σ. é É",
-             "word, word. ., 12.5, a1.", "x" * 5000, "日本語 テキスト, кот.", "one two three " * 3000]
+             "word, word. ., 12.5, a1.", "x" * 5000, "日本語 テキスト, кот.", "one two three " * 3000,
+             "DENİZLİ. DENİZLİ, İ.", *(f"ab{chr(c)}. {chr(c)}," for c in (*range(0x958, 0x960), 0x9DC, 0x9DD, 0x9DF))]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
