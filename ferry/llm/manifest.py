@@ -21,6 +21,7 @@ from ferry.operators.paging import assign_positions
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 LEVELS = 8  # from one stored level to the next
 SUBTREE = 1 << LEVELS
+MOST_TREES = 100_000  # languages whose sizes are broadcast
 
 
 def leaf_digest(*fields: Column) -> Column:
@@ -118,7 +119,9 @@ def dataset_manifest(docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, keep:
     rows = docs.select(tree.alias("tree"), "doc_id", leaf_digest(*[F.col(f) for f in fields]).alias("digest"),
                        F.struct("doc_id", *keep).alias("row"))
     placed = assign_positions(rows, [F.col("tree"), F.col("doc_id").asc_nulls_first(), F.col("digest")])
-    trees = placed.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("leaves"))
+    trees = cut_lineage(placed.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("leaves")))
+    # A shuffle on the language would bring all documents of the commonest one to one task.
+    trees = F.broadcast(trees) if trees.count() <= MOST_TREES else trees
     nodes = placed.join(trees, "tree").select("tree", (F.col("position") - F.col("first")).alias("place"), "leaves",
                                               "digest", "row")
     stored = _stored_levels(nodes)

@@ -22,6 +22,7 @@ from ferry.functions.ids import random_id
 from ferry.functions.json import to_json_text
 from ferry.functions.timefmt import epoch_millis
 from ferry.operators.registry import active_source_select, envelope_key_reason, parse_datasets, parse_sources
+from ferry.sources.tables import local_frame
 
 JOB_NAME = "JDBCConnectorJob"
 METRICS_VERSION = "1.0.0"
@@ -52,12 +53,13 @@ PAGE_CHUNK = 1 << 20
 _CHUNK_SCHEMA = T.StructType([
     T.StructField("source_id", T.StringType()), T.StructField("dataset_id", T.StringType()),
     T.StructField("selected_rows", T.LongType()), T.StructField("batch_size", T.IntegerType()),
+    T.StructField("fetch_ms", T.LongType()), T.StructField("process_ms", T.LongType()),
     T.StructField("first_page", T.IntegerType()), T.StructField("last_page", T.IntegerType()),
 ])
 
 
 def _all_pages(spark: SparkSession, loads, extra: int) -> DataFrame:
-    """(source_id, dataset_id, batch_size, page, n) for pages 1..P+extra of every loaded source.
+    """(source_id, dataset_id, batch_size, page, n, load_fetch_ms, load_process_ms) for pages 1..P+extra of every loaded source.
 
     The driver only lists chunks of at most PAGE_CHUNK pages per source (one
     row per loaded source and chunk); executors expand them.  Row counts
@@ -67,20 +69,25 @@ def _all_pages(spark: SparkSession, loads, extra: int) -> DataFrame:
     """
     chunks = []
     rows = loads if isinstance(loads, list) else loads.collect()
-    for r in rows:  # one row per loaded source
+    for r in (r if isinstance(r, dict) else r.asDict() for r in rows):  # one row per loaded source
         last = int(r["pages_published"]) + extra
         for first in range(1, last + 1, PAGE_CHUNK):
             chunks.append((r["source_id"], r["dataset_id"], int(r["selected_rows"]), int(r["batch_size"]),
-                           first, min(last, first + PAGE_CHUNK - 1)))
-    table = spark.createDataFrame(chunks, _CHUNK_SCHEMA)
+                           r.get("fetch_ms"), r.get("process_ms"), first, min(last, first + PAGE_CHUNK - 1)))
+    table = local_frame(spark, chunks, _CHUNK_SCHEMA)
     if len(chunks) > 1:
         table = table.repartition(len(chunks))
     page = F.explode(F.sequence(F.col("first_page"), F.col("last_page"))).alias("page")
-    pages = table.select("source_id", "dataset_id", "selected_rows", "batch_size", page)
+    # A load is one pass, so its measured times are shared out: fetches alike, pages by their rows.
+    fetches = F.greatest(F.lit(1), F.ceil(F.col("selected_rows") / F.col("batch_size")) + 1)
+    pages = table.select("source_id", "dataset_id", "selected_rows", "batch_size", page,
+                         F.ceil(F.col("fetch_ms") / fetches).alias("load_fetch_ms"), "process_ms")
     size = F.col("batch_size").cast("bigint")
     n = F.greatest(F.lit(0).cast("bigint"),
                    F.least(size, F.col("selected_rows") - (F.col("page").cast("bigint") - 1) * size))
-    return pages.select("source_id", "dataset_id", "batch_size", "page", n.alias("n"))
+    share = F.ceil(F.col("process_ms") * F.col("n") / F.greatest(F.lit(1), F.col("selected_rows")))
+    return pages.withColumn("n", n).select("source_id", "dataset_id", "batch_size", "page", "n", "load_fetch_ms",
+                                           share.alias("load_process_ms"))
 
 
 def _timings(timings: DataFrame | None, run_id: int | None) -> DataFrame | None:
@@ -101,7 +108,7 @@ def fetch_metrics(spark: SparkSession, loads: DataFrame, timings: DataFrame | No
     """
     pages = _all_pages(spark, loads, extra=1)
     t = _timings(timings, run_id)
-    ms = F.lit(None).cast("bigint")
+    ms = F.col("load_fetch_ms")
     if t is not None:
         pages = pages.join(t, ["source_id", "page"], "left")
         ms = F.col("fetch_ms")
@@ -114,7 +121,7 @@ def processing_metrics(spark: SparkSession, loads: DataFrame, timings: DataFrame
     """One row per published page of each loaded source."""
     pages = _all_pages(spark, loads, extra=0)
     t = _timings(timings, run_id)
-    ms = F.lit(None).cast("bigint")
+    ms = F.col("load_process_ms")
     if t is not None:
         pages = pages.join(t, ["source_id", "page"], "left")
         ms = F.col("process_ms")
@@ -150,7 +157,7 @@ def job_error_reason(batch_size: Column, has_config: Column, is_batch: Column,
     key_reason = envelope_key_reason(has_config, extraction_key, dedup_key)
     return (F.when(F.coalesce(batch_size, F.lit(0)) < 1, F.lit("batch size missing or below 1"))
              .when(~has_config, F.lit("missing extraction config"))
-             .when(F.coalesce(is_batch, F.lit(False)) & key_reason.isNotNull(), key_reason))
+             .when(F.coalesce(is_batch, F.lit(False)) & key_reason.isNotNull(), F.lit("clashing key")))
 
 
 def job_error_metrics(datasets: DataFrame, source_configs: DataFrame) -> DataFrame:

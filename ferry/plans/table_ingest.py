@@ -13,6 +13,8 @@ no shuffle.  Sources are independent and load concurrently.
 from __future__ import annotations
 
 import datetime as dt
+import math
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass, field
@@ -52,6 +54,8 @@ class SourceOutcome:
     error_class: str | None = None
     error_message: str | None = None
     job_error: str | None = None
+    fetch_ms: int | None = None
+    process_ms: int | None = None
 
     @property
     def loaded(self) -> bool:
@@ -65,7 +69,8 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("pages_published", T.LongType()), T.StructField("published_rows", T.LongType()),
     T.StructField("high_water_micros", T.LongType()), T.StructField("failed_attempts", T.LongType()),
     T.StructField("error_class", T.StringType()), T.StructField("error_message", T.StringType()),
-    T.StructField("job_error", T.StringType()),
+    T.StructField("job_error", T.StringType()), T.StructField("fetch_ms", T.LongType()),
+    T.StructField("process_ms", T.LongType()),
 ])
 
 
@@ -103,9 +108,13 @@ def registry_view(source_configs: DataFrame, datasets: DataFrame, stats: DataFra
     sources = parse_sources(source_configs)
     if stats is not None:
         sources = stats_override(sources, stats)
-    if earlier is not None:
-        sources = stats_override(sources, commit_stats(sources, earlier))
-    return RegistryView(local_copy(sources), local_copy(parse_datasets(datasets)))
+    view = RegistryView(local_copy(sources), local_copy(parse_datasets(datasets)))
+    return view if earlier is None else continued(view, earlier)
+
+
+def continued(view: RegistryView, loads: DataFrame) -> RegistryView:
+    """The registry after further ``loads`` were committed."""
+    return RegistryView(local_copy(stats_override(view.sources, commit_stats(view.sources, loads))), view.datasets)
 
 
 def stats_override(sources: DataFrame, stats: DataFrame) -> DataFrame:
@@ -148,8 +157,8 @@ def job_error(spec: TableSpec, meta_field: str = DEFAULT_META_FIELD) -> str | No
     if spec.is_batch_event:
         try:
             check_batch_keys(spec.extraction_key, spec.dedup_key, meta_field)
-        except EnvelopeError as exc:
-            return str(exc)
+        except EnvelopeError:
+            return "clashing key"
     return None
 
 
@@ -182,16 +191,23 @@ def failed_read(out: SourceOutcome, exc: Exception) -> SourceOutcome:
 def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.datetime | None = None,
                    snapshot: bool = False, connector_version: str = CONNECTOR_VERSION,
                    meta_field: str = DEFAULT_META_FIELD, extra_columns: dict | None = None,
-                   stable_ids: bool = False) -> SourceOutcome:
+                   stable_ids: bool = False, keys: dict[str, str] | None = None) -> SourceOutcome:
     """Load one source: extract, cap, envelope, publish.  Never raises for a
     source problem; the outcome records it.
 
     A failed read counts as a failed attempt; a failed write is a job error
     and, like any failure before the write completes, leaves the stats alone.
     With ``stable_ids`` every message id is the MD5 of the source id and the
-    row's JSON, so a replayed row keeps its id.
+    row's JSON, so a replayed row keeps its id.  ``keys`` names the key column of
+    each table; the id is then made of that key and the cursor value.  Stable ids
+    are also written as the column ``event_id``.
+
+    The outcome's ``fetch_ms`` is the time until the rows could be read (with a cap,
+    they were also counted and ranked), ``process_ms`` that of reading, wrapping and
+    writing them, which Spark does in one pass.
     """
     check_cap(cap)
+    started = time.monotonic()
     out = SourceOutcome(spec.source_id, spec.dataset_id, spec.table_name, spec.batch_size)
     size, ts = spec.batch_size, spec.timestamp_column
     try:
@@ -208,8 +224,12 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
             published = first_rows(sel, ts, keep).drop("position")
     except Exception as exc:  # whatever stops a read is this source's failure, not the run's
         return failed_read(out, exc)
+    fetched = time.monotonic()
+    out.fetch_ms = math.ceil((fetched - started) * 1000)
     message_id = None
-    if stable_ids:
+    if keys is not None:
+        message_id = stable_id(spec.source_id, F.col(keys[spec.table_name]).cast("string"), utc_text(F.col(f"`{ts}`")))
+    elif stable_ids:
         message_id = stable_id(spec.source_id, to_json_text(F.struct(*[F.col(f"`{c}`") for c in published.columns])))
     value = table_message(published, dataset_id=spec.dataset_id, source_id=spec.source_id,
                           table_name=spec.table_name, has_extraction_config=spec.has_extraction_config,
@@ -217,6 +237,7 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
                           dedup_key=spec.dedup_key, now=now, connector_version=connector_version,
                           meta_field=meta_field, message_id=message_id)
     extras = [F.lit(v).alias(k) for k, v in (extra_columns or {}).items()]
+    extras += [] if message_id is None else [message_id.alias("event_id")]
     messages = published.select(F.lit(spec.source_id).alias("source_id"), *extras,
                                 F.lit(spec.entry_topic).cast("string").alias("topic"), value.alias("value"),
                                 F.unix_micros(F.col(f"`{ts}`").cast("timestamp")).alias("_cursor"))
@@ -230,6 +251,7 @@ def publish_source(spec: TableSpec, reader, sink, *, cap: int = -1, now: dt.date
         out.job_error, out.error_class = str(exc).strip() or type(exc).__name__, type(exc).__name__
         return out
     written = seen.get
+    out.process_ms = math.ceil((time.monotonic() - fetched) * 1000)
     out.published_rows = int(written["rows"])
     out.high_water_micros = written["high_water"]
     if cap == -1:
@@ -325,7 +347,7 @@ def commit_stats(sources: DataFrame, outcomes: DataFrame) -> DataFrame:
 def loads_frame(outcomes: DataFrame) -> DataFrame:
     """Loaded sources with their row and page counts, for page metrics."""
     return outcomes.where(F.col("job_error").isNull() & (F.col("failed_attempts") == 0)).select(
-        "source_id", "dataset_id", "selected_rows", "batch_size", "pages_published")
+        "source_id", "dataset_id", "selected_rows", "batch_size", "pages_published", "fetch_ms", "process_ms")
 
 
 def run_metrics(spark: SparkSession, outcomes: DataFrame, view: RegistryView, *,
@@ -334,7 +356,8 @@ def run_metrics(spark: SparkSession, outcomes: DataFrame, view: RegistryView, *,
     """The run's metric events as messages on the metrics topic."""
     loads = loads_frame(outcomes) if details is None else [
         {"source_id": o.source_id, "dataset_id": o.dataset_id, "selected_rows": o.selected_rows,
-         "batch_size": o.batch_size, "pages_published": o.pages_published} for o in details if o.loaded]
+         "batch_size": o.batch_size, "pages_published": o.pages_published, "fetch_ms": o.fetch_ms,
+         "process_ms": o.process_ms} for o in details if o.loaded]
     failed = outcomes.where(F.col("failed_attempts") > 0).select(
         F.lit(run_id).cast("bigint").alias("run_id"), "source_id", F.lit(1).alias("page"),
         F.col("failed_attempts").cast("int").alias("attempt"),
@@ -357,7 +380,8 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
                         source_ids: list[str] | None = None, stats: DataFrame | None = None,
                         snapshot: bool = False, metrics_sink=None, env: str = "local",
                         parallelism: int = 8, extra_columns: dict | None = None,
-                        stable_ids: bool = False, progress: str | None = None) -> RunReport:
+                        stable_ids: bool = False, progress: str | None = None, keys: dict[str, str] | None = None,
+                        view: RegistryView | None = None) -> RunReport:
     """One run of the table connector over the registry.
 
     Loads every active table source (or the named ones), each by its own
@@ -369,11 +393,14 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
     With a shared folder ``progress``, every source's progress is saved there as
     soon as its messages are written, and the next run goes on from it, also
     after a crash between two sources.  The registry must then stay as it was:
-    stats written back to it as well would count twice.
+    stats written back to it as well would count twice.  ``view`` may be the registry
+    as an earlier run parsed it.
     """
     check_cap(cap)
     spark = source_configs.sparkSession
-    view = registry_view(source_configs, datasets, stats, saved_progress(spark, progress) if progress else None)
+    view = view or registry_view(source_configs, datasets, stats)
+    if progress:
+        view = continued(view, saved_progress(spark, progress))
     specs = view_specs(view, key, source_ids=source_ids)
     unknown = set(source_ids or ()) - {spec.source_id for spec in specs}
     if unknown:
@@ -381,7 +408,7 @@ def run_table_connector(spark: SparkSession, source_configs: DataFrame, datasets
 
     def one(spec: TableSpec) -> SourceOutcome:
         outcome = publish_source(spec, reader, sink, cap=cap, now=now, snapshot=snapshot,
-                                 extra_columns=extra_columns, stable_ids=stable_ids)
+                                 extra_columns=extra_columns, stable_ids=stable_ids, keys=keys)
         if progress:
             save_progress(spark, progress, outcome)
         return outcome

@@ -152,7 +152,7 @@ def _run(spark, folder, *, key=None, **kwargs):
     sink = ParquetTopicSink(fresh_dir(spark, "topics"))
     metrics_sink = ParquetTopicSink(fresh_dir(spark, "metrics"))
     report = TI.run_table_connector(spark, sc, ds, table_reader(spark, folder), sink,
-                                    key=credentials_key(spark, key), **kwargs)
+                                    key=credentials_key(spark, key), progress=fresh_dir(spark, "progress"), **kwargs)
     stats_dir = fresh_dir(spark, "stats")
 
     def write_metrics():

@@ -9,6 +9,7 @@ Parquet files, so that loads can be planned and tested without a database.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.timefmt import utc_literal
 from ferry.operators.registry import JDBC_DRIVERS
 from ferry.sources.tables import read_table
 
@@ -97,10 +99,17 @@ class TableSpec:
 
 
 class ParquetTableReader:
-    """Table sources served from Parquet tables in a folder, by table name."""
+    """Table sources served from Parquet tables in a folder, by table name.
 
-    def __init__(self, spark: SparkSession, folder: str, tables: list[str]):
+    With ``before``, tables are read as they stood at that instant: rows whose
+    column in ``changed`` (by table name) is not earlier are left out, while those
+    without such a value always count.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: list[str], changed: dict[str, str] | None = None,
+                 before: dt.datetime | None = None):
         self.spark, self.folder, self.tables = spark, folder, list(tables)
+        self.changed, self.before = dict(changed or {}), before
 
     def check(self, spec: TableSpec) -> None:
         spec.check_readable()
@@ -109,14 +118,17 @@ class ParquetTableReader:
 
     def read(self, spec: TableSpec, since_micros: int | None = None) -> DataFrame:
         self.check(spec)
-        return read_table(self.spark, self.folder, spec.table_name)
+        return self.read_identity(spec.table_name)
 
     def identity(self, spec: TableSpec):
         """Sources with equal identities read the same physical table."""
         return spec.table_name
 
     def read_identity(self, identity) -> DataFrame:
-        return read_table(self.spark, self.folder, identity)
+        rows, column = read_table(self.spark, self.folder, identity), self.changed.get(identity)
+        if self.before is None or column is None:
+            return rows
+        return rows.where(F.col(column).isNull() | (F.col(column) < utc_literal(self.before)))
 
 
 class JdbcTableReader:
