@@ -13,6 +13,9 @@ from ferry.sources.tables import read_table
 # Relational tables that table sources may name when tables are served from
 # Parquet files.
 SOURCE_TABLES = ("staff_records", "dealer_bookings")
+# The column that identifies a row of each, and the one that says when it last changed.
+KEY_COLUMNS = {"staff_records": "id", "dealer_bookings": "booking_id"}
+CHANGE_COLUMNS = {"staff_records": "time", "dealer_bookings": "updated_at"}
 
 KEY_SETTING = "spark.ferry.credentials.key"
 KEY_VARIABLE = "FERRY_CREDENTIALS_KEY"

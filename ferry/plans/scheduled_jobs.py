@@ -20,16 +20,13 @@ from ferry.functions.timefmt import DEFAULT_NOW
 from ferry.operators.envelope import table_message
 from ferry.operators.replica import latest_rows, missing_rows, table_rows
 from ferry.plans import table_ingest as TI
-from ferry.plans.inputs import SOURCE_TABLES, credentials_key, registry
+from ferry.plans.inputs import CHANGE_COLUMNS, KEY_COLUMNS, SOURCE_TABLES, credentials_key, registry
 from ferry.session import fresh_dir
 from ferry.sources.jdbc import ParquetTableReader, TableSpec
 from ferry.sources.tables import read_table
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming.runner import rows_if_any
 
-# When each row last changed, and what identifies it.
-CHANGED = {"staff_records": "time", "dealer_bookings": "updated_at"}
-KEYS = {"staff_records": "id", "dealer_bookings": "booking_id"}
 # Midnight at the start of each month, then now.
 MONTHLY = (*(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in range(2, 8)), None)
 
@@ -68,7 +65,7 @@ def run_schedule(spark: SparkSession, folder: str, instants: Sequence[dt.datetim
     topics, metrics = ParquetTopicSink(fresh_dir(spark, "topics")), ParquetTopicSink(fresh_dir(spark, "metrics"))
     progress = fresh_dir(spark, "progress")
     reports = [TI.run_table_connector(
-        spark, sources, datasets, ParquetTableReader(spark, folder, list(SOURCE_TABLES), CHANGED, instant), topics,
+        spark, sources, datasets, ParquetTableReader(spark, folder, list(SOURCE_TABLES), CHANGE_COLUMNS, instant), topics,
         key=secret, now=now, metrics_sink=metrics, extra_columns={"run": run}, progress=progress, view=view)
         for run, instant in enumerate(instants, 1)]
     return Schedule(topics, reports, TI.view_specs(view, secret))
@@ -110,7 +107,7 @@ def missed_row_resend(spark: SparkSession, folder: str, instants: Sequence[dt.da
             value = table_message(rows, dataset_id=spec.dataset_id, source_id=spec.source_id, table_name=name,
                                   has_extraction_config=spec.has_extraction_config, is_batch_event=spec.is_batch_event,
                                   extraction_key=spec.extraction_key, dedup_key=spec.dedup_key, now=now)
-            parts.append(rows.select(F.lit(spec.source_id).alias("source_id"), F.col(KEYS[name]).alias("row_key"),
+            parts.append(rows.select(F.lit(spec.source_id).alias("source_id"), F.col(KEY_COLUMNS[name]).alias("row_key"),
                                      F.col(spec.timestamp_column).alias("row_time"), F.lit(spec.entry_topic).alias("topic"),
                                      value.alias("value")))
     resent, schema = ParquetTopicSink(fresh_dir(spark, "resent")), "source_id string, row_key long, row_time timestamp, topic string, value string"
@@ -125,5 +122,5 @@ def table_copy_from_topic(spark: SparkSession, folder: str, table_name: str = "d
     messages = run_schedule(spark, folder, instants, key=key).messages(spark)
     rows = table_rows(messages, table_name, read_table(spark, folder, table_name).schema)
     path = fresh_dir(spark, "table-copy")
-    latest_rows(rows, [KEYS[table_name]], CHANGED[table_name]).write.parquet(path)
+    latest_rows(rows, [KEY_COLUMNS[table_name]], CHANGE_COLUMNS[table_name]).write.parquet(path)
     return spark.read.parquet(path)

@@ -13,6 +13,7 @@ no shuffle.  Sources are independent and load concurrently.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import time
 import uuid
@@ -34,7 +35,7 @@ from ferry.operators.registry import (DEFAULT_META_FIELD, active_table_source_id
                                      table_source_specs_parsed)
 from ferry.sources.jdbc import ColumnNotFound, ReadError, TableSpec
 from ferry.sources.tables import local_frame
-from ferry.streaming.runner import read_sink
+from ferry.streaming.runner import rows_if_any
 
 
 @dataclass
@@ -299,14 +300,19 @@ def outcomes_frame(spark: SparkSession, outcomes: list[SourceOutcome]) -> DataFr
     return local_frame(spark, [astuple(o) for o in outcomes], OUTCOME_SCHEMA)
 
 
+PROGRESS = "source_id string, published_rows long, high_water_micros long, failed_attempts long"
+
+
 def save_progress(spark: SparkSession, folder: str, outcome: SourceOutcome) -> None:
     """Add a source's load to the progress in ``folder``, as a part of its own since sources load at once."""
-    outcomes_frame(spark, [outcome]).coalesce(1).write.parquet(f"{folder}/load={uuid.uuid4().hex}")
+    line = json.dumps({f.split()[0]: getattr(outcome, f.split()[0]) for f in PROGRESS.split(", ")})
+    spark.range(1, numPartitions=1).select(F.lit(line).alias("value")).write.text(f"{folder}/load={uuid.uuid4().hex}")
 
 
 def saved_progress(spark: SparkSession, folder: str) -> DataFrame:
     """All loads in ``folder`` added up, one row per source."""
-    return read_sink(spark, folder, OUTCOME_SCHEMA).groupBy("source_id").agg(
+    loads = rows_if_any(lambda: spark.read.schema(PROGRESS).json(folder), spark, PROGRESS)
+    return loads.groupBy("source_id").agg(
         F.sum("published_rows").alias("published_rows"), F.max("high_water_micros").alias("high_water_micros"),
         F.sum("failed_attempts").alias("failed_attempts"))
 

@@ -23,7 +23,7 @@ from ferry.operators import paging as P
 from ferry.operators.extract import incremental_extract as incremental_extract_op
 from ferry.operators.extract import strict_cursor_extract as strict_cursor_extract_op
 from ferry.plans import table_ingest as TI
-from ferry.plans.inputs import credentials_key, registry, table_reader
+from ferry.plans.inputs import KEY_COLUMNS, credentials_key, registry, table_reader
 from ferry.session import fresh_dir
 from ferry.sources.tables import read_table
 from ferry.streaming.runner import rows_if_any
@@ -214,6 +214,13 @@ def multi_source_table_ingest(spark: SparkSession, folder: str, cap: int = -1, n
     return _published(spark, sink, ["source_id", "topic", "value"])
 
 
+def stable_message_ingest(spark: SparkSession, folder: str, cap: int = -1, now: dt.datetime = DEFAULT_NOW,
+                          key: str | None = None) -> DataFrame:
+    """The whole run with message ids made of the source, the row's key and its cursor value, alike on every replay."""
+    sink, _, _ = _run(spark, folder, key=key, cap=cap, now=now, keys=KEY_COLUMNS)
+    return _published(spark, sink, ["source_id", "topic", "event_id", "value"])
+
+
 def ingest_metrics_publish(spark: SparkSession, folder: str, cap: int = -1, now: dt.datetime = DEFAULT_NOW,
                            key: str | None = None) -> DataFrame:
     """The metric events of one run, as published on the metrics topic."""

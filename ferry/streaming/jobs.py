@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from ferry.functions.timefmt import DEFAULT_NOW, utc_literal
 from ferry.operators import topics as TP
+from ferry.operators.as_of import join_as_of
 from ferry.operators.registry import stream_source_select
 from ferry.plans.inputs import registry
 from ferry.session import fresh_dir
 from ferry.sources.tables import read_table, stream_location
 from ferry.sources.topics import ParquetTopicSink
 from ferry.streaming import routing as RT
+from ferry.streaming.landing import EVENTS, land_events, text_field
 from ferry.streaming.runner import read_sink, rows_if_any, run_append, run_complete, run_distinct
 from ferry.streaming.topic_connector import ROUTED_SCHEMA, open_source_streams, open_topic_stream, start_topic_ingest
 
@@ -108,6 +110,34 @@ def topic_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_sink(spark, f"{out}/sink", ROUTED_SCHEMA).select("source_id", "topic", "value")
 
 
+def stream_oversize_routing(spark: SparkSession, folder: str, max_bytes: int = TP.MAX_EVENT_BYTES, env: str = "local",
+                            now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The topic connector with envelopes of more than ``max_bytes`` sent to the failed topic."""
+    sc, ds = registry(spark, folder)
+    routes, out = RT.topic_routes(sc, ds), fresh_dir(spark, "sized")
+    start_topic_ingest(_stream(spark, folder), routes, f"{out}/sink", f"{out}/checkpoint", max_bytes=max_bytes, env=env, now=now)
+    routed = read_sink(spark, f"{out}/sink", ROUTED_SCHEMA)
+    return routed.select("source_id", "topic", "value", TP.payload_bytes(F.col("value")).alias("bytes"))
+
+
+def dataset_event_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The single events of all topic sources, each once, from their datasets' tables."""
+    sc, ds = registry(spark, folder)
+    root = fresh_dir(spark, "landing")
+    land_events(_stream(spark, folder), RT.topic_routes(sc, ds), ds, root, f"{root}/checkpoint")
+    return read_sink(spark, f"{root}/events", EVENTS).drop("batch", "dataset")
+
+
+def event_master_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed event with its dealer's latest booking record as it stood when the event came."""
+    code = text_field(F.col("event"), "dealer", "$.dealerCode")
+    events = dataset_event_landing(spark, folder).withColumn("dealer_code", code)
+    bookings = read_table(spark, folder, "dealer_bookings").select("dealer_code", "booking_id", "location_id", "amount", "updated_at")
+    joined = join_as_of(events, bookings, "dealer_code", "timestamp", "updated_at", "booking_id")
+    return joined.select("source_id", "dataset_id", "topic", "partition", "offset", "position", "dealer_code",
+                         "record.booking_id", "record.location_id", "record.amount", F.col("record.updated_at").alias("record_time"))
+
+
 def topic_stream_source(spark: SparkSession, folder: str, source_id: str = "fleet_telemetry_000.2_kafka") -> DataFrame:
     """One topic source's topic, read as a stream of strings."""
     sc, _ = registry(spark, folder)

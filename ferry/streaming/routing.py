@@ -54,7 +54,8 @@ def route_messages(messages: DataFrame, routes: DataFrame, now: dt.datetime | No
     """
     j = messages.join(routes, messages["topic"] == routes["source_topic"])
     label = payload_label(F.col("value"))
-    value = payload_wrap(F.col("value"), None, epoch_millis(now), label=label, head=F.col("head"))
+    value = F.when(F.col("head").isNull(), F.col("value")).otherwise(
+        payload_wrap(F.col("value"), None, epoch_millis(now), label=label, head=F.col("head")))
     return j.select("source_id", F.col("entry_topic").alias("topic"), value.alias("value"),
                     *[messages[c].alias(c) for c in keep])
 
@@ -66,14 +67,22 @@ def routed_with_shape(messages: DataFrame, routes: DataFrame) -> DataFrame:
                     payload_bytes(F.col("value")).alias("bytes"), messages["timestamp"].alias("timestamp"))
 
 
-def split_oversize(routed: DataFrame, value_bytes: str = "_bytes", max_bytes: int = MAX_EVENT_BYTES,
-                   env: str = "local") -> DataFrame:
-    """Send envelopes whose payload exceeds ``max_bytes`` to the failed topic
-    instead of their entry topic."""
-    return routed.withColumn("topic", F.when(F.col(value_bytes) > max_bytes, F.lit(failed_topic(env)))
+def split_oversize(routed: DataFrame, max_bytes: int = MAX_EVENT_BYTES, env: str = "local") -> DataFrame:
+    """Send envelopes of more than ``max_bytes`` to the failed topic instead of their entry topic."""
+    return routed.withColumn("topic", F.when(payload_bytes(F.col("value")) > max_bytes, F.lit(failed_topic(env)))
                              .otherwise(F.col("topic")))
 
 
+def with_passthrough(routes: DataFrame, brokers: str | None = None, env: str = "local") -> DataFrame:
+    """``routes`` and one more, from the default input topic to the default output topic.
+
+    It has no source and no envelope, so ``route_messages`` leaves its payloads as they are.
+    """
+    extra = {"source_topic": f"{env}.kafka.connector.in", "entry_topic": f"{env}.kafka.connector.out", "brokers": brokers}
+    return routes.union(routes.sparkSession.range(1).select(
+        *[F.lit(extra.get(name)).cast("string").alias(name) for name in routes.columns]))
+
+
 def passthrough(messages: DataFrame, env: str = "local") -> DataFrame:
     """Messages of '<env>.kafka.connector.in' bound for '<env>.kafka.connector.out', unchanged."""
     return messages.where(F.col("topic") == f"{env}.kafka.connector.in").select(

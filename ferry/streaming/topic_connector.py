@@ -11,13 +11,13 @@ progress.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ferry.operators.topics import payload_bytes
 from ferry.sources.topics import stream_kafka_topics, stream_topic_log
 from ferry.streaming.routing import route_messages, split_oversize
 from ferry.streaming.runner import read_sink, run_append, run_to_kafka
@@ -39,20 +39,19 @@ def open_topic_stream(spark: SparkSession, log_folder: str | None = None, glob:
 
 
 def open_source_streams(spark: SparkSession, routes: DataFrame, log_folder: str | None = None,
-                        glob: str = "*.parquet", group_id: str = "kafka-connector-consumer") -> DataFrame:
+                        glob: str = "*.parquet") -> DataFrame:
     """The messages of every routed topic as one stream.
 
-    Offline, one stream over the Parquet message log.  With Kafka, one stream
-    per broker set subscribing to all of that cluster's source topics, unioned;
-    the routing join then fans messages out to every source of their topic.
-    The registry is small; routes are collected.
+    Offline, one stream over the Parquet message log.  With Kafka, each topic is
+    read from its own brokers in a consumer group of its own; the routing join then
+    fans messages out to every source of their topic.  The registry is small; routes
+    are collected.
     """
     if log_folder is not None:
         return open_topic_stream(spark, log_folder, glob)
-    clusters: dict[str, set[str]] = {}
-    for r in routes.select("brokers", "source_topic").distinct().collect():
-        clusters.setdefault(r.brokers, set()).add(r.source_topic)
-    streams = [stream_kafka_topics(spark, brokers, sorted(topics), group_id=group_id) for brokers, topics in sorted(clusters.items())]
+    topics = routes.where("brokers is not null").select("brokers", "source_topic").distinct()
+    streams = [stream_kafka_topics(spark, r.brokers, [r.source_topic], group_id=f"kafka-{r.source_topic}-consumer")
+               for r in topics.orderBy("brokers", "source_topic").collect()]
     if not streams:
         raise ValueError("no topic sources to read")
     return reduce(DataFrame.unionByName, streams)
@@ -60,20 +59,19 @@ def open_source_streams(spark: SparkSession, routes: DataFrame, log_folder: str
 
 def start_topic_ingest(stream: DataFrame, routes: DataFrame, sink_path: str | None, checkpoint: str,
                        name: str | None = None, wait: bool = True, *, brokers: str | None = None,
-                       every: str | None = None, max_bytes: int | None = None, env: str = "local") -> StreamingQuery:
+                       every: str | None = None, max_bytes: int | None = None, env: str = "local",
+                       now: dt.datetime | None = None) -> StreamingQuery:
     """Route and wrap every message of ``stream`` into the entry topics.
 
     They are written to the Kafka ``brokers`` if given, else to Parquet files in
     ``sink_path``.  The connector stops when the source is drained, or with
     ``every`` keeps running and looks for messages that often.  With
-    ``max_bytes``, larger payloads go to the topic '<env>.failed' instead.
+    ``max_bytes``, larger envelopes go whole to the topic '<env>.failed' instead.
+    Messages are stamped with ``now``, or with the time they are processed.
     """
-    if max_bytes is None:
-        routed = route_messages(stream, routes)
-    else:
-        sized = stream.withColumn("_bytes", payload_bytes(F.col("value")))
-        routed = split_oversize(route_messages(sized, routes, keep=("_bytes",)), max_bytes=max_bytes,
-                                env=env).drop("_bytes")
+    routed = route_messages(stream, routes, now)
+    if max_bytes is not None:
+        routed = split_oversize(routed, max_bytes=max_bytes, env=env)
     if brokers:
         return run_to_kafka(routed, brokers, checkpoint, name=name, wait=wait, every=every)
     return run_append(routed, sink_path, checkpoint, name=name, partition_by=["topic"], wait=wait, every=every)
