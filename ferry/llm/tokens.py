@@ -85,22 +85,24 @@ class WordCache:
     def _learn(self, words: set[str]) -> None:
         if self.length > REMEMBERED:
             self.seen, self.older, self.length = {}, self.seen, 0
-        new = words - self.seen.keys()
+        # Word by word: set operations with the keys would walk through everything remembered.
+        new = {w for w in words if w not in self.seen}
         self.length += sum(map(len, new))
-        again = new & self.older.keys()
+        again = {w for w in new if w in self.older}
         self.seen.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
         # "word," has the tokens of "word" and of ",".  Letters beyond ASCII may be normalised
         # to end in a combining mark, which joins the punctuation.
         marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and w[-2].isascii()} if self.by_mark else set()
-        self._encode(list((new - marked | {w[:-1] for w in marked} | {".", ","}) - self.seen.keys()))
+        self._encode([w for w in new - marked | {w[:-1] for w in marked} | {".", ","} if w not in self.seen])
         self.seen.update((w, self.seen[w[:-1]] + self.seen[w[-1]]) for w in marked)
 
     def look_up(self, texts: list[str], known: dict | None = None) -> Iterator[Iterator]:
         """For each text the measures of its words, in order; ``known`` ones aren't encoded."""
         for part in portions(texts):
             words = [words_of(text) if self.by_word else [text] for text in part]
-            self._learn(set(chain.from_iterable(words)).difference(known or ()))
+            own = set(chain.from_iterable(words))
+            self._learn({w for w in own if w not in known} if known else own)
             seen = self.seen
             for own in words:
                 yield (known[w] if w in known else seen[w] for w in own) if known else map(seen.__getitem__, own)
