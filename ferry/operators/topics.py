@@ -40,18 +40,22 @@ def json_to_rows(messages: DataFrame) -> DataFrame:
     one row per element that is an object.  Fields that are absent, null or of
     another JSON type are null.
 
-    Payloads too deep or long for a VARIANT are read element by element and field
-    by field, skipping all others.
+    Payloads too deep or long for a VARIANT are read field by field, skipping all
+    others.  Only an array that also holds other elements than objects gives no rows
+    if it is nested more than 1,000 deep.
     """
     staged = messages.select("topic", "partition", "offset", "value", single_value(F.col("value")).alias("_v"),
                              F.substring(F.regexp_replace(F.col("value"), r"^[ \t\n\r]+", ""), 1, 1).alias("_first"))
     v, first = F.col("_v"), F.col("_first")
     as_array = F.try_variant_get(v, "$", "array<variant>")
     record = f"struct<{', '.join(f'{name} variant' for name in BOOKING_FIELDS)}>"
-    texts = F.when(first == "[", F.from_json("value", "array<string>", ANY_SIZE)).otherwise(F.array("value"))
-    by_field = F.transform(texts, lambda x, i: F.struct(
-        F.when(first == "[", i).alias("i"),
-        F.when(F.ltrim(x).startswith("{"), F.to_variant_object(F.from_json(x, record, ANY_SIZE))).alias("e")))
+    def items_of(parsed: Column) -> Column:
+        return F.transform(parsed, lambda x, i: F.struct(F.when(first == "[", i).alias("i"), F.to_variant_object(x).alias("e")))
+
+    # Reading records skips other fields however deep they are, but fails if an element is no object.
+    texts = F.from_json("value", "array<string>", ANY_SIZE)
+    objects_only = F.transform(texts, lambda x: F.when(F.ltrim(x).startswith("{"), F.from_json(x, record, ANY_SIZE)))
+    by_field = F.coalesce(items_of(F.from_json("value", f"array<{record}>", ANY_SIZE)), items_of(objects_only))
     # Payloads that are not one JSON value give a null item list, which
     # explodes to nothing.  (A filter here would be pushed below any
     # repartition of the input and parse every payload twice.)

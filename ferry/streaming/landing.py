@@ -30,7 +30,8 @@ def split_payloads(messages: DataFrame) -> DataFrame:
     """The parts of each payload as ``position``, ``payload`` and ``reason`` (null for an event) beside all other columns.
 
     An object is one event at position 0, an array gives its elements; the text
-    of an object stays as it stands in the message.  An empty array gives no row.
+    of an object stays as it stands in the message.  An empty array gives no row.  An
+    array nested more than 1,000 deep can't be split and stays whole, with that reason.
     """
     value, label = F.col("value"), payload_label(F.col("value"))
     texts = F.from_json(value, "array<string>", ANY_SIZE)
@@ -41,10 +42,10 @@ def split_payloads(messages: DataFrame) -> DataFrame:
     def part(position: Column, payload: Column, reason: Column) -> Column:
         return F.struct(position.cast("int").alias("position"), payload.alias("payload"), reason.cast("string").alias("reason"))
 
-    elements = F.transform(F.arrays_zip(texts.alias("text"), kinds.alias("object")), lambda e, i: part(
-        i, e["text"], F.when(~F.coalesce(e["object"], e["text"].startswith("{"), F.lit(False)), "element is not an object")))
+    elements = F.transform(texts, lambda text, i: part(
+        i, text, F.when(~F.coalesce(F.get(kinds, i), text.startswith("{"), F.lit(False)), "element is not an object")))
     parts = (F.when(label == OBJECT, F.array(part(F.lit(0), value, F.lit(None))))
-             .when(label == ARRAY, elements)
+             .when(label == ARRAY, F.coalesce(elements, F.array(part(F.lit(None), value, F.lit("nested too deep to split")))))
              .otherwise(F.array(part(F.lit(None), value, F.lit("not a JSON object or array")))))
     return messages.withColumn("part", F.explode(parts)).select(*[c for c in messages.columns if c != "value"], "part.*")
 

@@ -89,7 +89,13 @@ def test_oversize_envelopes_and_the_default_topic(spark):
         assert (split_oversize(routed, limit).first().topic == "local.failed") == failed
 
 
-def test_large_mixed_arrays_keep_their_objects(spark):
-    deep = "[" * 600 + "]" * 600
-    rows = json_to_rows(messages(spark, ['[5, {"id":"x","deep":' + deep + '}, "{", {"id":"y"}]'])).collect()
-    assert [(r.element, r.id) for r in rows] == [(1, "x"), (3, "y")]
+@pytest.mark.parametrize("extra", ["[" * 600 + "]" * 600, "9" * 1200], ids=["deep", "long number"])
+def test_large_mixed_arrays_keep_their_objects(spark, extra):
+    log = messages(spark, ['[5, {"id":"x","extra":' + extra + '}, "a", {"id":"y"}]'])
+    assert [(r.element, r.id) for r in json_to_rows(log).collect()] == [(1, "x"), (3, "y")]
+    assert [r.position for r in split_payloads(log).collect() if r.reason is None] == [1, 3]
+
+
+def test_arrays_too_deep_to_split_are_kept_whole(spark):
+    log = messages(spark, ['[{"id":' + "[" * 1100 + "]" * 1100 + "}]"])
+    assert [(r.position, r.reason) for r in split_payloads(log).collect()] == [(None, "nested too deep to split")]
