@@ -35,12 +35,15 @@ def incremental_extract(rows: DataFrame, cursor_column: str, cursor: dt.datetime
 
 
 def strict_cursor_extract(rows: DataFrame, cursor_column: str, key_column: str,
-                          cursor: dt.datetime | Column, key) -> DataFrame:
+                          cursor: dt.datetime | Column | None, key) -> DataFrame:
     """Rows strictly after the (timestamp, key) cursor.
 
     Rows at the cursor timestamp are read only when their key is greater, so a
-    resumed load does not resend the rows it already published.
+    resumed load does not resend the rows it already published.  Without a key
+    the cursor is inclusive; without a timestamp this is a snapshot.
     """
+    if cursor is None or key is None:
+        return incremental_extract(rows, cursor_column, cursor)
     ts = F.col(cursor_column)
     c = _ts(cursor)
     return rows.where((ts > c) | ((ts == c) & (F.col(key_column) > F.lit(key))))
