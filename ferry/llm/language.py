@@ -22,69 +22,79 @@ def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     for numbers, starts, codes in segments([text.lower() for text in texts]):
         letters = letter_table()[codes]
         codes = np.where(letters, codes, 32)
-        yield numbers, starts, np.add.reduceat(letters, starts, dtype=np.int64) > 0, [
-            hash_grams(codes, n, BITS) for n in ORDERS]
+        grams = [hash_grams(codes, n, BITS) for n in ORDERS]
+        # What would reach into the next text marks the end of its own.
+        ends = np.append(starts[1:], len(codes))
+        for n, buckets in zip(ORDERS, grams):
+            for back in range(1, n):
+                buckets[ends - back] = 0
+        yield numbers, starts, np.add.reduceat(letters, starts, dtype=np.int64) > 0, grams
 
 
-def fit_languages(docs: DataFrame, per_language: int = 4000, languages: int = 200) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each n-gram bucket (buckets x languages).
+def fit_languages(docs: DataFrame, per_language: int = 4000) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For every language the n-gram buckets that its texts fill, and how often.
 
     Learns from ``text`` and non-null ``lang`` of about ``per_language`` documents
-    for each of the ``languages`` most frequent values, chosen by a hash of the id.
+    for each value of ``lang``, chosen by a hash of the id; repeated rows count each
+    time.  An empty table gives no languages.
     """
-    known = docs.where("lang is not null and text is not null")
-    shares = {r.lang: min(1.0, per_language / r.n) for r in
-              known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages).collect()}
-    names = sorted(shares)
-    if not names:
-        return [], np.zeros((1 << BITS, 0), dtype=np.float32)
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    # One row per language, of which the model holds far more.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))
+    sample = known.join(sizes, "lang").where(chance < per_language / F.col("size")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), 1 << BITS), dtype=np.int64)
-        place = {name: i for i, name in enumerate(names)}
         for batch in batches:
-            own = np.array([place[x] for x in batch.column(1).to_pylist()], dtype=np.int64)
+            own, langs = np.unique(np.array(batch.column(1).to_pylist(), dtype=object), return_inverse=True)
             for numbers, starts, _, grams in _grams(batch.column(0).to_pylist()):
-                of = np.repeat(own[numbers], np.diff(np.append(starts, len(grams[0]))))
-                for buckets in grams:
-                    counts += np.bincount(of << BITS | buckets, minlength=counts.size).reshape(counts.shape)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts.ravel()[used])], ["cell", "n"])
+                of = np.repeat(langs[numbers], np.diff(np.append(starts, len(grams[0]))))
+                cells, n = np.unique(np.concatenate([of << BITS | buckets for buckets in grams]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(own[cells >> BITS], pa.string()), pa.array(cells % (1 << BITS)),
+                                                  pa.array(n)], ["lang", "bucket", "n"])
 
-    cells = (known.where(chance < share).select("text", "lang").mapInArrow(count, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    table = np.full(len(names) << BITS, 0.5)
-    table[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-    table = table.reshape(len(names), -1)
-    return names, np.log(table / table.sum(axis=1, keepdims=True)).T.astype(np.float32)
+    rows = (sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+            .groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("cells")).orderBy("lang").toArrow())
+    model = {}
+    for lang, cells in zip(rows["lang"].to_pylist(), rows["cells"]):
+        buckets, n = cells.values.flatten()
+        model[lang] = buckets.to_numpy().astype(np.uint16), n.to_numpy()
+    return model
 
 
-def identify_languages(docs: DataFrame, names: list[str], log_probabilities: np.ndarray) -> DataFrame:
+def log_probabilities(buckets: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The log probability of each bucket in a language, with half an n-gram more in each than was seen."""
+    table = np.full(1 << BITS, 0.5)
+    table[buckets] += n
+    return np.log(table / table.sum()).astype(np.float32)
+
+
+def identify_languages(docs: DataFrame, model: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``docs`` columns ``doc_id`` and ``held_out`` (if there) with ``lang_pred`` and ``score``.
 
     ``score`` is the probability of the predicted language, all being equally
-    likely beforehand.  Texts that are null or have no letter get ``und`` and 0.
+    likely beforehand; of equally likely ones the first by name is taken.  Texts that
+    are null or have no letter get ``und`` and 0, as do all texts if the model is empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((names, np.ascontiguousarray(log_probabilities.T)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names, table = shared.value
+        names = np.array([*shared.value, UNKNOWN], dtype=object)
         for texts in batches:
             total, lettered = np.zeros((len(texts), len(names))), np.zeros(len(texts), dtype=bool)
+            total[:, -1] = -np.inf
             for numbers, starts, has_letters, grams in _grams(texts.tolist()):
                 lettered[numbers[has_letters]] = True
-                for i, row in enumerate(table):
+                # The table of one language at a time, however many there are.
+                for i, cells in enumerate(shared.value.values()):
+                    row = log_probabilities(*cells)
                     np.add.at(total[:, i], numbers, np.add.reduceat(sum(row[g] for g in grams), starts, dtype=np.float64))
-            if not names:
-                yield pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-                continue
-            best = total.argmax(axis=1) if len(texts) else np.zeros(0, dtype=int)
-            likely = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            yield pd.DataFrame({"lang_pred": np.where(lettered, np.array(names, dtype=object)[best], UNKNOWN),
-                                "score": np.where(lettered, likely, 0.0)})
+            lettered &= len(names) > 1
+            best = np.where(lettered, total.argmax(axis=1), len(names) - 1)
+            highest = np.where(lettered, total.max(axis=1), 0)
+            yield pd.DataFrame({"lang_pred": names[best], "score": np.where(
+                lettered, 1 / np.maximum(np.exp(total - highest[:, None]).sum(axis=1), 1), 0.0)})
 
     keep = [c for c in ("doc_id", "held_out") if c in docs.columns]
     return docs.select(*keep, predict(F.coalesce("text", F.lit(""))).alias("found")).select(*keep, "found.*")
@@ -94,4 +104,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of the documents is kept out of the training."""
     docs = read_documents(spark, folder).withColumn(
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
-    return identify_languages(docs, *fit_languages(docs.where("not held_out")))
+    return identify_languages(docs, fit_languages(docs.where("not held_out")))
