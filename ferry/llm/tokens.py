@@ -9,6 +9,7 @@ and only the others are encoded.  No word is ever shuffled.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -24,6 +25,8 @@ from ferry.llm.text import read_documents, worker_memory
 
 # Characters of words that a worker remembers, and of texts it splits at a time.
 REMEMBERED, PORTION = 4_000_000, 1_000_000
+# Punctuation that often follows a word.
+MARKS = ".,;:!?*$%#&"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,17 +51,22 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def packed_ids(encoding) -> bytes:
+def packed_ids(ids: list[int]) -> bytes:
     """Token ids as unsigned 32-bit numbers."""
-    return array("I", encoding.ids).tobytes()
+    return array("I", ids).tobytes()
 
 
 class WordCache:
-    """What ``measure`` (a length, or packed ids) makes of each word's encoding.
+    """What ``measure`` (a length, or packed ids) makes of each word's token ids.
 
     Words seen lately are remembered in two generations of bounded size.  Where a
     tokenizer keeps white space, so that words can't be encoded one by one,
     whole texts take the place of words.
+
+    Most words are Latin letters, perhaps with punctuation after them.  Where the
+    tokenizer rewrites such letters one by one and parts them from the
+    punctuation, its model is asked for the letters alone, which saves most of the
+    time and serves all spellings that differ in case or punctuation.
     """
 
     def __init__(self, definition: str, measure: Callable):
@@ -67,34 +75,63 @@ class WordCache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.measure = measure
-        self.seen, self.older, self.length = {}, {}, 0
+        self.seen, self.older, self.length, self.stems = {}, {}, 0, {}
         self.by_word = self._joins(["ab", "b1", "c"], " ") and self._joins(["c", "d"], "\n")
-        self.by_mark = self.by_word and all(self._joins(["ab", mark], "") for mark in ".,")
+        self.letters = self._plain_letters() if self.by_word else {}
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{MARKS}]*)") if self.letters else None
 
     def _joins(self, parts: list[str], between: str) -> bool:
         return self.ids(between.join(parts)) == [*chain(*map(self.ids, parts))]
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets to see of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _plain_letters(self) -> dict[int, str]:
+        """Latin letters and what the model sees of each, if that never depends on their neighbours."""
+        letters = [c for c in map(chr, range(0x100)) if c.isalpha()]
+        seen = {c: self._pieces(c) for c in letters}
+        letters = [c for c in letters if len(seen[c]) == 1
+                   and all(self._pieces(c + mark) == seen[c] + self._pieces(mark) for mark in MARKS)]
+        table = {ord(c): seen[c][0] for c in letters}
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        pairs = "".join(a + b for a in letters for b in letters)
+        if self._pieces(pairs) != [pairs.translate(table)] or any(set(token) <= {*letters, *MARKS} for token in added):
+            return {}
+        return table
+
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode(self, words: list[str]) -> None:
         for start in range(0, len(words), 10_000):
             some = words[start:start + 10_000]
-            self.seen.update(zip(some, map(self.measure, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.seen.update((word, self.measure(e.ids)) for word, e in zip(some, encoded))
+
+    def _stem(self, letters: str):
+        piece = letters.translate(self.letters)
+        if piece not in self.stems:
+            self.stems[piece] = self.measure([token.id for token in self.tokenizer.model.tokenize(piece)])
+        return self.stems[piece]
 
     def _learn(self, words: set[str]) -> None:
         if self.length > REMEMBERED:
-            self.seen, self.older, self.length = {}, self.seen, 0
-        new = words - self.seen.keys()
+            self.seen, self.older, self.length, self.stems = {}, self.seen, 0, {}
+        new = words.difference(self.seen)
         self.length += sum(map(len, new))
         again = new & self.older.keys()
         self.seen.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
-        # "word," has the tokens of "word" and of ",".  Letters beyond ASCII may be normalised
-        # to end in a combining mark, which joins the punctuation.
-        marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and w[-2].isascii()} if self.by_mark else set()
-        self._encode(list((new - marked | {w[:-1] for w in marked} | {".", ","}) - self.seen.keys()))
-        self.seen.update((w, self.seen[w[:-1]] + self.seen[w[-1]]) for w in marked)
+        plain = [found for found in map(self.plain.fullmatch, new) if found] if self.plain else []
+        new.difference_update([found[0] for found in plain])
+        new.update({found[2] for found in plain} - {""})
+        self._encode(list(new.difference(self.seen)))
+        for found in plain:
+            word, letters, marks = found[0], found[1], found[2]
+            self.seen[word] = self._stem(letters) + self.seen[marks] if marks else self._stem(letters)
 
     def look_up(self, texts: list[str], known: dict | None = None) -> Iterator[Iterator]:
         """For each text the measures of its words, in order; ``known`` ones aren't encoded."""

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +25,13 @@ def tokenizer(request):
     return tokens.tokenizer_file(request.param)
 
 
+@pytest.fixture(scope="module")
+def caches():
+    """Word caches that last over all examples, so that remembered words are used too."""
+    return [tokens.WordCache(Path(tokens.tokenizer_file(name)).read_text("utf-8"), tokens.packed_ids)
+            for name in ("word_bpe_49k.json", "byte_bpe_50k.json")]
+
+
 def whole(path, text):
     return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
@@ -45,6 +53,16 @@ def test_all_documents_match_the_library(spark):
         assert r.n_tokens == len(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids)
 
 
+@given(st.lists(st.lists(st.sampled_from([
+    "ab", "Word", "é", "É", "ß", "ª", "µ", "\u0301", "İ", "'s", "'", "7", "_", ".", "!!", "$", "&", "<|endoftext|>", "-", " ",
+    "\n", "\u00a0", "中", "ﬁ", "[", "#*"]), max_size=8).map("".join), max_size=20))
+@settings(max_examples=150, deadline=None)
+def test_words_and_punctuation_match_the_library(caches, texts):
+    for cache in caches:
+        found = [b"".join(words) for words in cache.look_up(texts)]
+        assert found == [tokens.packed_ids(cache.ids(text)) for text in texts]
+
+
 def test_packing_round_trip(documents, tokenizer):
     docs = documents(ODD_TEXTS + ["some words here"] * 50)
     size = 64
