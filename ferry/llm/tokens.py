@@ -143,27 +143,25 @@ class WordCache:
                 yield (known[w] if w in known else seen[w] for w in own) if known else map(seen.__getitem__, own)
 
 
-def frequent_words(docs: DataFrame, words: int = 50_000, per_partition: int = 20_000) -> list[str]:
-    """About the ``words`` most frequent words of all texts, for use as a cache.
+def frequent_words(docs: DataFrame, words: int = 50_000, sample: int = 20_000) -> list[str]:
+    """The most frequent words of about ``sample`` documents, for use as a cache.
 
-    Every partition counts its own words and passes on its ``per_partition``
-    most frequent ones, so neither the shuffle nor the result grows with the texts.
+    What is found decides only how fast texts are counted, never the counts.  The
+    sampled texts are brought together and counted there, so no words are shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for part in portions(batch.column(0).to_pylist()):
-                counts.update(chain.from_iterable(map(words_of, part)))
-                if len(counts) > 10 * per_partition:
-                    counts = Counter(dict(counts.most_common(2 * per_partition)))
-        top = [(w, n) for w, n in counts.most_common(per_partition) if len(w) <= 64]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()),
-                                          pa.array([n for _, n in top], pa.int64())], ["word", "uses"])
-
-    found = (docs.where("text is not null").select("text").mapInArrow(count, "word string, uses long")
-             .groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(words))
-    return [row.word for row in found.collect()]
+                counts.update(w for w in chain.from_iterable(map(words_of, part)) if len(w) <= 64)
+                if len(counts) > 20 * words:
+                    counts = Counter(dict(counts.most_common(4 * words)))
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in counts.most_common(words)], pa.string())], ["word"])
+
+    texts = docs.where("text is not null").select("text")
+    share = min(1.0, sample / max(1, texts.count()))
+    return [row.word for row in texts.sample(share, seed=1).repartition(1).mapInArrow(count, "word string").collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, frequent: int = 50_000) -> DataFrame:
