@@ -3,7 +3,7 @@
 Misra-Gries summaries, one per partition, find every digest that may be
 frequent.  An exact second count turns those few digests into verified
 winners, which are broadcast: copies of a frequent text are settled where they
-are read.  All other digests have small groups and go through a shuffle.
+are read.  All other digests have smaller groups and go through a shuffle.
 """
 
 from __future__ import annotations
@@ -75,10 +75,15 @@ def duplicate_decisions(docs: DataFrame, counters: int = 1000) -> DataFrame:
                                       F.monotonically_increasing_id().alias("row")))
     winners = _verified_winners(digests, ["doc_id", "row"], counters)
     frequent = digests.join(F.broadcast(winners), "text_sha256")
-    group = Window.partitionBy("text_sha256")
-    rest = (digests.join(F.broadcast(winners), "text_sha256", "left_anti")
-            .withColumn("winner", F.max(F.struct("doc_id", "row")).over(group))
-            .withColumn("winner_size", F.count("*").over(group)))
+    others = digests.join(F.broadcast(winners), "text_sha256", "left_anti")
+    # Groups are summed up before the shuffle, and only repeated texts are joined back.  With the
+    # lineage cut, Spark knows how many they are and can split a large group between tasks.
+    repeated = cut_lineage(others.groupBy("text_sha256")
+                           .agg(F.max(F.struct("doc_id", "row")).alias("winner"), F.count("*").alias("winner_size"))
+                           .where("winner_size > 1"))
+    rest = (others.join(repeated, "text_sha256", "left")
+            .withColumn("winner", F.coalesce("winner", F.struct("doc_id", "row")))
+            .withColumn("winner_size", F.coalesce("winner_size", F.lit(1).cast("long"))))
     return frequent.unionByName(rest).select(
         "doc_id", F.col("winner.doc_id").alias("keep_id"), F.col("winner_size").alias("group_size"),
         (F.col("row") == F.col("winner.row")).alias("kept"), "text_sha256")
