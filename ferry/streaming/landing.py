@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions.json import ANY_SIZE, ARRAY, OBJECT, payload_label, single_value, typed_field
 from ferry.operators.registry import parse_datasets
+from ferry.streaming.routing import join_routes
 from ferry.streaming.runner import run_distinct
 
 MESSAGE = ["topic", "partition", "offset"]
@@ -60,8 +61,7 @@ def land_events(stream: DataFrame, routes: DataFrame, datasets: DataFrame, root:
     targets = routes.select("source_topic", "source_id", "dataset_id").join(keys, "dataset_id")
 
     def split(new: DataFrame, batch_id: int) -> None:
-        parts = split_payloads(new.select(*MESSAGE, "timestamp", "value"))
-        parts = parts.join(targets, parts["topic"] == targets["source_topic"]).persist()
+        parts = join_routes(split_payloads(new.select(*MESSAGE, "timestamp", "value")), targets).persist()
         key = text_field(F.col("event"), F.col("data_key"))
         events = parts.where("reason is null").withColumnRenamed("payload", "event").withColumn("event_key", key)
         columns = [c.split()[0] for c in EVENTS.split(", ")]
@@ -71,5 +71,4 @@ def land_events(stream: DataFrame, routes: DataFrame, datasets: DataFrame, root:
         parts.where("reason is not null").select(columns).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         parts.unpersist()
 
-    routed = stream.join(targets.select("source_topic").distinct(), F.col("topic") == F.col("source_topic"), "left_semi")
-    run_distinct(routed, MESSAGE, f"{root}/messages", checkpoint, split)
+    run_distinct(join_routes(stream, targets.select("source_topic"), "left_semi"), MESSAGE, f"{root}/messages", checkpoint, split)

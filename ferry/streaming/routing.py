@@ -3,10 +3,10 @@
 The registry yields one route per topic source: its topic, its dataset and
 the envelope head text for that dataset.  Messages are joined to the routes
 on their topic -- a stream-static join against a table with one row per
-source, which the planner broadcasts after estimating its size -- so a
-message of a topic read by two sources gives two envelopes, and messages of
-topics without a source drop out.  The work per message is a label and a
-string concatenation, all in the JVM, with no shuffle.
+source, which is broadcast -- so a message of a topic read by two sources
+gives two envelopes, and messages of topics without a source drop out.  The
+work per message is a label and a string concatenation, all in the JVM, with
+no shuffle.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ def topic_routes(source_configs: DataFrame, datasets: DataFrame, source_ids: lis
                          "brokers", wrap_head(F.col("dataset_id")).alias("head"))
 
 
+def join_routes(messages: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
+    """``messages`` joined to the few routes of their ``topic``.  They stay in their partitions, however busy a topic is."""
+    return messages.join(F.broadcast(routes), messages["topic"] == routes["source_topic"], how)
+
+
 def route_messages(messages: DataFrame, routes: DataFrame, now: dt.datetime | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """(source_id, topic, value) for every message of a routed topic.
@@ -52,7 +57,7 @@ def route_messages(messages: DataFrame, routes: DataFrame, now: dt.datetime | No
     ``syncts`` is ``now`` in epoch milliseconds, or the micro-batch's
     processing time when None.  ``keep`` lists message columns to carry along.
     """
-    j = messages.join(routes, messages["topic"] == routes["source_topic"])
+    j = join_routes(messages, routes)
     label = payload_label(F.col("value"))
     value = F.when(F.col("head").isNull(), F.col("value")).otherwise(
         payload_wrap(F.col("value"), None, epoch_millis(now), label=label, head=F.col("head")))
@@ -62,7 +67,7 @@ def route_messages(messages: DataFrame, routes: DataFrame, now: dt.datetime | No
 
 def routed_with_shape(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Routed messages with dataset, entry topic, payload label and byte size."""
-    j = messages.join(routes, messages["topic"] == routes["source_topic"])
+    j = join_routes(messages, routes)
     return j.select("dataset_id", "entry_topic", payload_label(F.col("value")).alias("label"),
                     payload_bytes(F.col("value")).alias("bytes"), messages["timestamp"].alias("timestamp"))
 

@@ -13,6 +13,7 @@ from ferry.session import fresh_dir
 from ferry.sources.topics import TOPIC_SCHEMA
 from ferry.streaming import jobs
 from ferry.streaming.landing import QUARANTINE, land_events, split_payloads
+from ferry.streaming import landing
 from ferry.streaming.routing import route_messages, split_oversize, topic_routes, with_passthrough
 from ferry.streaming.runner import read_sink
 from ferry.streaming.topic_connector import open_topic_stream
@@ -45,6 +46,20 @@ def test_late_copies_and_restarts_change_nothing(spark):
     assert sorted(r.offset for r in read_sink(spark, f"{work}/quarantine", QUARANTINE).collect()) == [1, 2]
 
 
+def test_a_busy_topic_is_not_gathered_in_one_partition(spark, monkeypatch):
+    sources, datasets = (spark.read.parquet(tables("sf0.001") + f"/{t}.parquet") for t in ("source_configs", "datasets"))
+    routes, log = topic_routes(sources, datasets), messages(spark, ["{}"])
+    frames = [route_messages(log, routes)]
+    monkeypatch.setattr(landing, "run_distinct", lambda stream, *_: frames.append(stream))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        land_events(log, routes, datasets, "unused", "unused")
+        plans = [frame._jdf.queryExecution().toString() for frame in frames]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 2 and not any("hashpartitioning(topic" in plan for plan in plans)
+
+
 def test_landed_events_follow_the_messages(spark):
     folder = tables("sf0.001")
     routes = {}
