@@ -18,7 +18,7 @@ from ferry.plans.inputs import credentials_key, registry, table_reader
 from ferry.session import bound_python_batches, fresh_dir
 from ferry.sources.tables import stream_location
 from ferry.sources.topics import ParquetTopicSink
-from ferry.streaming.routing import route_messages, topic_routes
+from ferry.streaming.routing import join_routes, route_messages, topic_routes
 from ferry.streaming.runner import read_sink, rows_if_any
 from ferry.streaming.topic_connector import ROUTED_SCHEMA, open_topic_stream
 
@@ -48,8 +48,8 @@ def ingest_masked(stream: DataFrame, routes: DataFrame, root: str, checkpoint: s
         valid = F.col("value").isNull() | is_one_json_value(F.col("value"))
         good = batch.where(valid).withColumn("value", masked(F.col("value"), fields, secret))
         route_messages(good, routes, now).write.mode("overwrite").parquet(f"{root}/topics/batch={batch_id}")
-        bad = batch.where(~valid).withColumnRenamed("topic", "read_from").join(routes, F.col("read_from") == F.col("source_topic"))
-        (bad.select("source_id", F.col("entry_topic").alias("topic"), "partition", "offset", F.col("value").alias("payload"))
+        (join_routes(batch.where(~valid), routes)
+         .select("source_id", F.col("entry_topic").alias("topic"), "partition", "offset", F.col("value").alias("payload"))
          .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}"))
 
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -64,8 +64,7 @@ def topic_payload(value: Column) -> Column:
 def table_payload(value: Column, meta_field: str = DEFAULT_META_FIELD) -> Column:
     """The row within a table message's envelope, which holds it alone or in an array of one."""
     rows = F.map_filter(F.from_json(value, "map<string,string>"), lambda k, v: (k != meta_field) & v.rlike(r"^[\[{]"))
-    row = F.element_at(F.map_values(rows), 1)
-    return F.when(row.startswith("["), F.substring(row, F.lit(2), F.length(row) - 2)).otherwise(row)
+    return F.btrim(F.element_at(F.map_values(rows), 1), F.lit("[]"))
 
 
 def masked_message_publish(spark: SparkSession, folder: str, fields: Sequence[str] = PERSONAL_FIELDS,

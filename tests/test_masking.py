@@ -2,12 +2,14 @@
 
 import json
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.functions import masking
 from ferry.functions.masking import mask_json, masked, pseudonym
-from ferry.plans.masked_publish import PERSONAL_FIELDS, masked_message_publish, topic_payload
+from ferry.plans.masked_publish import PERSONAL_FIELDS, masked_message_publish, table_payload, topic_payload
 from ferry.plans.table_jobs import multi_source_table_ingest
 from ferry.streaming.jobs import topic_stream_ingest
 from tests.conftest import tables
@@ -41,6 +43,21 @@ def test_other_text_stays_as_it_is():
     assert pseudonym("X ", SECRET) in mask_json(deep, PERSONAL_FIELDS, SECRET)
 
 
+def test_only_masked_fields_are_taken_apart(monkeypatch):
+    read = []
+    monkeypatch.setattr(masking, "json", SimpleNamespace(loads=lambda text, **options: read.append(text) or json.loads(text, **options)))
+    row = {f"column {i}": 'a "text"' for i in range(50)}
+    assert mask_json(json.dumps(row | {"email": "x"}), PERSONAL_FIELDS, SECRET) == json.dumps(row | {"email": pseudonym("x", SECRET)})
+    assert read == ['"email"', '"x"']
+
+
+def test_rows_are_read_from_both_envelopes_in_one_parse(spark):
+    messages = [('{"event":{"a":[1]},"id":"x","ingest_meta":{}}',), ('{"rows":[{"a":[1]}],"key":"x","ingest_meta":{}}',)]
+    rows = spark.createDataFrame(messages, "value string").select(table_payload(F.col("value"), "ingest_meta").alias("row"))
+    assert [r.row for r in rows.collect()] == ['{"a":[1]}'] * 2
+    assert rows._jdf.queryExecution().analyzed().toString().count("from_json") == 1
+
+
 def test_secret_shows_in_no_plan(spark):
     df = spark.createDataFrame([('{"email":"x"}',), (None,)], "value string").select(masked(F.col("value"), ["email"], SECRET).alias("m"))
     assert SECRET not in df._jdf.queryExecution().toString()
