@@ -131,7 +131,7 @@ def dataset_event_landing(spark: SparkSession, folder: str) -> DataFrame:
 def event_master_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed event with its dealer's latest booking record as it stood when the event came."""
     code = text_field(F.col("event"), "dealer", "$.dealerCode")
-    events = dataset_event_landing(spark, folder).withColumn("dealer_code", code)
+    events = dataset_event_landing(spark, folder).withColumn("dealer_code", code).drop("event", "event_key")
     bookings = read_table(spark, folder, "dealer_bookings").select("dealer_code", "booking_id", "location_id", "amount", "updated_at")
     joined = join_as_of(events, bookings, "dealer_code", "timestamp", "updated_at", "booking_id")
     return joined.select("source_id", "dataset_id", "topic", "partition", "offset", "position", "dealer_code",

@@ -78,6 +78,14 @@ def test_landed_events_follow_the_messages(spark):
     assert len(rows) == len(want) and {tuple(r[i] for i in (0, 2, 3, 4, 5)): json.loads(r.event) for r in rows} == want
 
 
+def test_events_are_joined_with_bookings_without_their_text(spark, monkeypatch):
+    columns = []
+    monkeypatch.setattr(jobs, "dataset_event_landing", lambda *_: spark.createDataFrame([], landing.EVENTS))
+    monkeypatch.setattr(jobs, "join_as_of", lambda events, *others: columns.extend(events.columns) or join_as_of(events, *others))
+    assert jobs.event_master_enrichment(spark, tables("sf0.001")).count() == 0
+    assert "dealer_code" in columns and "event" not in columns
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_join_as_of_matches_a_plain_search(spark, seed):
     pick = random.Random(seed)
