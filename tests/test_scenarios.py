@@ -162,7 +162,7 @@ def test_large_payloads_go_to_the_failed_topic(spark, tmp_path):
     where, out = str(tmp_path / "log"), str(tmp_path / "out")
     spark.createDataFrame([(None, text, "lane.1", 0, n, NOW, 0) for n, text in enumerate(["{}", '"' + "x" * 40 + '"'])],
                           TOPIC_SCHEMA).write.parquet(where)
-    routes = spark.createDataFrame([("lane.1", "p1", "post", "museum.in", "post.invalid:9092", '{"dataset":"post"')],
+    routes = spark.createDataFrame([("lane.1", "p1", "in", "museum.in", "post.invalid:9092", '{"dataset":"in"')],
                                    "source_topic string, source_id string, dataset_id string, entry_topic string, "
                                    "brokers string, head string")
     start_topic_ingest(open_topic_stream(spark, where), routes, f"{out}/sink", f"{out}/checkpoint", max_bytes=40)
