@@ -60,6 +60,18 @@ def test_a_busy_topic_is_not_gathered_in_one_partition(spark, monkeypatch):
     assert len(plans) == 2 and not any("hashpartitioning(topic" in plan for plan in plans)
 
 
+def test_texts_are_not_held_in_memory_while_they_land(spark, monkeypatch):
+    sources, datasets = (spark.read.parquet(tables("sf0.001") + f"/{t}.parquet") for t in ("source_configs", "datasets"))
+    routes, work, held = topic_routes(sources, datasets), fresh_dir(spark, "test-landing"), []
+    messages(spark, ['{"id":"a"}', '[{"id":"b"},3]', "[]", "broken"]).write.parquet(f"{work}/in")
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(routes), name, lambda frame, *_: held.append(frame.columns) or frame)
+    land_events(open_topic_stream(spark, f"{work}/in"), routes, datasets, work, f"{work}/checkpoint")
+    assert held == []
+    assert sorted(r.event for r in spark.read.parquet(f"{work}/events").collect()) == ['{"id":"a"}', '{"id":"b"}']
+    assert sorted(r.payload for r in read_sink(spark, f"{work}/quarantine", QUARANTINE).collect()) == ["3", "broken"]
+
+
 def test_landed_events_follow_the_messages(spark):
     folder = tables("sf0.001")
     routes = {}
